@@ -1,9 +1,11 @@
 """Reference SQL for the jobs, written for DuckDB over the same tables.
 
 Each ``sql/<name>.sql`` file states what one job returns, independently of the
-Spark implementation; the test suite runs both and compares the rows. A file
-that does not begin with ``WITH`` is a final query over the shared stage
-definitions in ``sql/visit_stages.sql``.
+Spark implementation; the test suite runs both and compares the rows. Every
+file continues the shared stage definitions in ``sql/visit_stages.sql``: a
+file beginning with ``WITH`` adds its own common table expressions after the
+stages, a file beginning with ``,`` adds more of them, and any other file is
+the final query over the stages.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    if text.lstrip().upper().startswith("WITH"):
-        return text
-    stages = (SQL_DIR / f"{STAGES}.sql").read_text()
+    text = (SQL_DIR / f"{name}.sql").read_text().lstrip()
+    stages = (SQL_DIR / f"{STAGES}.sql").read_text().rstrip()
+    if text.upper().startswith("WITH"):
+        return f"{stages},\n{text[4:]}"
     return f"{stages}\n{text}"

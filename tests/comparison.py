@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB reference query as multisets of rows."""
 
+import datetime
 import decimal
 import math
 import os
@@ -27,6 +28,8 @@ def duckdb_rows(tables_dir: str, sql: str):
 def _norm(v, places):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
