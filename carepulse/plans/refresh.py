@@ -11,10 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.operators import billing, cleaning, patients, versions
 from carepulse.operators.lookups import broadcastable
-from carepulse.sources import catalog, tables
+from carepulse import settings
+from carepulse.sources import catalog, csv_files, tables
 from carepulse.sources.tables import FEED_COLUMNS
 
 VISITS_TABLE = "visits"
@@ -22,6 +25,10 @@ VISIT_QUARANTINE_TABLE = "visit_quarantine"
 PATIENT_TABLE = "patients"
 FACT_TABLE = "visits_fact"
 BILLED_TABLE = "visits_billed"
+WIDE_EXPORT_DIR = "exports/visits_billed_csv"
+SLICED_TABLE = "visits_billed_by_month"
+SLICE_LOG_TABLE = "visits_billed_slices"
+OPEN_STAY_SLICE = "open"
 
 
 @dataclass
@@ -149,3 +156,143 @@ def refresh_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds and writes the billed visit table, replacing the previous one."""
     return catalog.write_table(billed_visits(spark, tables_dir), BILLED_TABLE,
                                columns=billing.BILLED_COLUMNS)
+
+
+def billed_schema(spark: SparkSession) -> T.StructType:
+    """The 29 typed columns of the billed visit table."""
+    fields = {f.name: f for f in billed_visits_schema_source(spark).fields}
+    return T.StructType([fields[c] for c in billing.BILLED_COLUMNS])
+
+
+def billed_visits_schema_source(spark: SparkSession) -> T.StructType:
+    return T.StructType([
+        T.StructField(name, dtype) for name, dtype in BILLED_TYPES.items()
+    ])
+
+
+MONEY_TYPE = T.DecimalType(19, 2)
+# Types of the billed visit table, in column order.
+BILLED_TYPES = {
+    "id_trx": T.LongType(), "date_in": T.DateType(), "date_out": T.DateType(),
+    "drug_qty": T.IntegerType(), "admin_price": MONEY_TYPE, "cogs": MONEY_TYPE,
+    "Durasi_Rawat": T.IntegerType(), "hospital_care": T.StringType(), "infusion_cost": MONEY_TYPE,
+    "room_type": T.StringType(), "room_price": MONEY_TYPE, "food_price": MONEY_TYPE,
+    "doctor_type": T.StringType(), "doctor_price": MONEY_TYPE, "surgery_type": T.StringType(),
+    "surgery_price": MONEY_TYPE, "lab_name": T.StringType(), "lab_price": MONEY_TYPE,
+    "drug_brand": T.StringType(), "drug_type": T.StringType(), "drug_price": MONEY_TYPE,
+    "branch_name": T.StringType(), "patient_name": T.StringType(), "gender": T.StringType(),
+    "age": T.IntegerType(), "payment_name": T.StringType(), "review_name": T.StringType(),
+    "revenue": MONEY_TYPE, "profit": MONEY_TYPE,
+}
+
+
+def export_path(spark: SparkSession) -> str:
+    return f"{settings.output_dir(spark)}/{WIDE_EXPORT_DIR}"
+
+
+def export_wide_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the billed visit table as a headed CSV folder and returns it read back."""
+    path = export_path(spark)
+    csv_files.write_csv(billed_visits(spark, tables_dir), path, billing.BILLED_COLUMNS)
+    return csv_files.read_csv(spark, path, billed_schema(spark))
+
+
+def csv_read_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the billed visits, then reads the export back with inferred types."""
+    path = export_path(spark)
+    csv_files.write_csv(billed_visits(spark, tables_dir), path, billing.BILLED_COLUMNS)
+    return csv_files.read_csv_inferred(spark, path)
+
+
+def first_visits(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` billed visits with the smallest invoice ids (a top-k, no full sort)."""
+    return billed_visits(spark, tables_dir).orderBy("id_trx").limit(n)
+
+
+def last_visits(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` billed visits with the largest invoice ids, in ascending order."""
+    top = billed_visits(spark, tables_dir).orderBy(F.col("id_trx").desc()).limit(n)
+    return top.orderBy("id_trx")
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly job: load, patients, normalise, clean, bill and export, replacing outputs.
+
+    Every step writes its table and the next step starts from it; a source table
+    that cannot be read fails the job before anything is written.
+    """
+    tables.read_feed(spark, tables_dir)
+    dims = tables.read_lookups(spark, tables_dir)
+    for name, df in dims.items():
+        df.schema  # resolves the files now, so a missing table fails here
+    visits = load_raw_visits(spark, tables_dir)
+    stages = Stages(spark, tables_dir, _visits=visits, _dims=dims)
+    stages._patients = catalog.write_table(stages.patients, PATIENT_TABLE)
+    fact = catalog.write_table(stages.fact(), FACT_TABLE, columns=billing.FACT_COLUMNS)
+    billed = billing.bill_visits(cleaning.clean_fact(fact), stages.dims, stages.patients,
+                                 inline=stages.inline)
+    written = catalog.write_table(billed, BILLED_TABLE, columns=billing.BILLED_COLUMNS)
+    csv_files.write_csv(written, export_path(spark), billing.BILLED_COLUMNS)
+    return written
+
+
+def discharge_slice(date_out: str = "date_out") -> F.Column:
+    """``YYYY-MM`` of the discharge date; open stays form the ``open`` slice."""
+    return F.coalesce(F.date_format(F.col(date_out), "yyyy-MM"), F.lit(OPEN_STAY_SLICE))
+
+
+def resume_refresh(spark: SparkSession, tables_dir: str, slices_per_job: int = 12,
+                   stop_after_jobs: int | None = None) -> DataFrame:
+    """Rebuilds the billed table slice by slice (discharge month), resuming after a stop.
+
+    Slices are written with dynamic partition overwrite, ``slices_per_job`` at
+    a time, and each job's slices are recorded in a log table once the job has
+    committed. A restart skips logged slices and rewrites any slice whose job
+    did not finish, so after the last run every visit is present exactly once.
+    ``stop_after_jobs`` stops early (used to exercise restarts).
+    """
+    run = input_fingerprint(spark, tables_dir)
+    billed = billed_visits(spark, tables_dir).withColumn("slice", discharge_slice())
+    billed = billed.checkpoint(eager=True)
+    wanted = sorted(r["slice"] for r in billed.select("slice").distinct().collect())
+    done = set(committed_slices(spark, run))
+    target = settings.qualified(spark, SLICED_TABLE)
+    if not catalog.table_exists(spark, SLICED_TABLE):
+        billed.limit(0).write.format("parquet").partitionBy("slice").saveAsTable(target)
+    todo = [s for s in wanted if s not in done]
+    jobs = 0
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for start in range(0, len(todo), slices_per_job):
+            if stop_after_jobs is not None and jobs >= stop_after_jobs:
+                break
+            batch = todo[start:start + slices_per_job]
+            part = billed.filter(F.col("slice").isin(batch))
+            part.select(*billing.BILLED_COLUMNS, "slice").write.insertInto(target, overwrite=True)
+            log = spark.createDataFrame([(run, s) for s in batch], "run string, slice string")
+            log.write.mode("append").format("parquet").saveAsTable(
+                settings.qualified(spark, SLICE_LOG_TABLE))
+            jobs += 1
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    committed = committed_slices(spark, run)
+    spark.catalog.refreshTable(target)
+    return spark.table(target).filter(F.col("slice").isin(committed)).select(*billing.BILLED_COLUMNS)
+
+
+def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """Identifies one input: the files of every source table, hashed."""
+    import hashlib
+
+    files = sorted(tables.read_feed(spark, tables_dir).inputFiles())
+    for df in tables.read_lookups(spark, tables_dir).values():
+        files += sorted(df.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
+def committed_slices(spark: SparkSession, run: str) -> list[str]:
+    if not catalog.table_exists(spark, SLICE_LOG_TABLE):
+        return []
+    log = catalog.read_table(spark, SLICE_LOG_TABLE)
+    return sorted({r["slice"] for r in log.filter(F.col("run") == run).collect()})
