@@ -21,7 +21,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSlicer,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -279,11 +279,11 @@ def _fit_predict(name: str, train: DataFrame, test: DataFrame, group_col: str |
             est = regression.linear_regression("label")
         elif name == "tree":
             est = regression.tree_regression(_distinct_feature_values(tr.select(
-                F.expr("vector_to_array(features)").alias("features"))), "label")
+                vector_to_array("features").alias("features"))), "label")
         else:
             est = regression.boosted_regression(name, "label")
         parts.append(est.fit(tr).transform(te).withColumn(
-            "features", F.expr("vector_to_array(features)")))
+            "features", vector_to_array("features")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -396,6 +396,27 @@ def _tune(spark: SparkSession, tables_dir: str, settings_list: list[dict], k: in
                                        "subsample double")
 
 
+# A compact grid over the same five settings, for routine runs; the full grid
+# above fits 1,215 boosted models.
+COMPACT_BOOSTING_GRID = {
+    "trees": [20, 40],
+    "learning_rate": [0.1, 0.2],
+    "depth": [3],
+    "min_leaf": [1],
+    "subsample": [1.0],
+}
+
+
+def tune_boosting_compact_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``tune_boosting_grid`` over the compact grid."""
+    return tune_boosting_grid(spark, tables_dir, COMPACT_BOOSTING_GRID)
+
+
+def tune_boosting_compact_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``tune_boosting_random``: three settings drawn from the compact grid."""
+    return tune_boosting_random(spark, tables_dir, n=3, grid=COMPACT_BOOSTING_GRID)
+
+
 def grid_settings(grid: dict = BOOSTING_GRID) -> list[dict]:
     keys = list(grid)
     return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
@@ -503,3 +524,14 @@ def score_visits_batch_minmax(spark: SparkSession, tables_dir: str) -> DataFrame
     vec = scaled.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in feat.INDEX_FEATURES])))
     vec = vec.dropna(subset=feat.INDEX_FEATURES)
     return model.transform(vec).select(*KPI_KEYS, "prediction")
+
+
+PHIK_INTERVAL = ["month", "year", "jumlah_pasien", "avg_review", "cogs", "total_revenue",
+                 "total_profit", "score"]
+
+
+def phik_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """phi-K among branch and the eight numeric branch-month columns (long format)."""
+    from carepulse.operators.phik import phik_matrix as phik
+
+    return phik(scored_index(spark, tables_dir), ["branch_name"], PHIK_INTERVAL)
