@@ -23,7 +23,7 @@ def distinct_versions(feed: DataFrame, key: str = "id", version: str = "recorded
 def tag_versions(feed: DataFrame, key: str = "id", version: str = "recorded_at") -> DataFrame:
     """Distinct versions with ``is_current``: the greatest ``version`` of its ``key``."""
     versions = distinct_versions(feed, key, version)
-    latest = feed.groupBy(key).agg(F.max(version).alias("_latest"))
+    latest = versions.groupBy(key).agg(F.max(version).alias("_latest"))
     tagged = versions.join(latest, on=key, how="left")
     return tagged.withColumn(
         "is_current", F.coalesce(F.col(version) == F.col("_latest"), F.lit(False))

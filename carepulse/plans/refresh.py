@@ -69,8 +69,10 @@ class Stages:
 
     @property
     def visits(self) -> DataFrame:
+        """Current visits, checkpointed once: patients, fact and billing all start from them."""
         if self._visits is None:
-            self._visits = versions.current_versions(self.feed)
+            settings.checkpoint_dir(self.spark)
+            self._visits = versions.current_versions(self.feed).checkpoint(eager=True)
         return self._visits
 
     @property

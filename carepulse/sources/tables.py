@@ -108,15 +108,28 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, name: st
     return _checked(spark.read.parquet(path), schema, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a scan that yields fewer splits than the cluster has cores.
+
+    A large feed arrives as many files and is left alone; a feed stored as a
+    single row group would otherwise be decoded and pre-aggregated in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of the raw visit feed, all versions and repeats included."""
-    return read_declared(spark, table_path(tables_dir, FEED_TABLE), FEED_SCHEMA, FEED_TABLE)
+    feed = read_declared(spark, table_path(tables_dir, FEED_TABLE), FEED_SCHEMA, FEED_TABLE)
+    return spread(feed)
 
 
 def read_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_declared(
+    return spread(read_declared(
         spark, table_path(tables_dir, SCENARIO_TABLE), SCENARIO_SCHEMA, SCENARIO_TABLE
-    )
+    ))
 
 
 def read_lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
