@@ -383,7 +383,7 @@ def _tune(spark: SparkSession, tables_dir: str, settings_list: list[dict], k: in
                      gbt.subsamplingRate: s["subsample"]})
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae")
     cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, seed=42)
+                        foldCol="fold", numFolds=k, parallelism=parallelism, seed=42)
     fitted = cv.fit(train)
     best = settings_list[int(min(range(len(fitted.avgMetrics)), key=lambda i: fitted.avgMetrics[i]))]
     rows = []

@@ -29,4 +29,4 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name, settings.ensure_database(spark))
+    return spark.catalog.tableExists(f"{settings.ensure_database(spark)}.{name}")
