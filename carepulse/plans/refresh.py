@@ -298,3 +298,26 @@ def committed_slices(spark: SparkSession, run: str) -> list[str]:
         return []
     log = catalog.read_table(spark, SLICE_LOG_TABLE)
     return sorted({r["slice"] for r in log.filter(F.col("run") == run).collect()})
+
+
+VISIT_REJECTS_TABLE = "visit_rejects"
+ACCEPTED_VISITS_TABLE = "visits_accepted"
+
+
+def quarantine_bad_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes current visits failing any field check, with their failures, to a quarantine
+    table and the accepted visits to their own table; returns the rejected ids and failures."""
+    from carepulse.operators.lookups import LABEL_LOOKUPS
+    from carepulse.operators.validation import split_valid
+
+    stages = Stages(spark, tables_dir)
+    labels = {}
+    for lk in LABEL_LOOKUPS:
+        rows = stages.inline.get(f"raw:{lk.table}")
+        if rows is None:
+            rows = [r.asDict() for r in stages.dims[lk.table].select(lk.label).distinct().collect()]
+        labels[lk.visit_column] = sorted({r[lk.label] for r in rows if r[lk.label] is not None})
+    rejected, accepted = split_valid(stages.visits, labels)
+    written = catalog.write_table(rejected, VISIT_REJECTS_TABLE)
+    catalog.write_table(accepted, ACCEPTED_VISITS_TABLE)
+    return written.select("id", "failures")
