@@ -58,8 +58,13 @@ def monthly_kpis(billed: DataFrame, extra_keys: list[str] | None = None, count_v
     )
 
 
-def approx_monthly_patients(billed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct patients per branch-month by HyperLogLog++, without a distinct shuffle."""
+def approx_monthly_patients(billed: DataFrame, relative_sd: float = 0.004) -> DataFrame:
+    """Distinct patients per branch-month by HyperLogLog++, without a distinct shuffle.
+
+    The default precision (2^17 registers, about 100 KB per group) keeps small
+    groups, where one register collision would be a large relative error,
+    close to exact; branch-month groups are few, so the buffers stay small.
+    """
     return (
         kpi_input(billed)
         .groupBy(*KPI_KEYS)
