@@ -467,11 +467,18 @@ def prepared(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast(T.DoubleType()) for c in feat.INDEX_FEATURES})
 
 
+def index_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the index model trained on these input tables is saved."""
+    from carepulse.plans.refresh import input_fingerprint
+
+    return model_path(spark, f"{INDEX_MODEL_DIR}/{input_fingerprint(spark, tables_dir)}")
+
+
 def train_index_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the index model on the training split, saves it and reports split metrics."""
     rows = with_split(labelled(spark, tables_dir)).checkpoint(eager=True)
     model = fit_index_model(prepared(rows.filter(F.col("split") == "train")))
-    path = model_path(spark, INDEX_MODEL_DIR)
+    path = index_model_path(spark, tables_dir)
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
     scored = reloaded.transform(prepared(rows)).select(*KPI_KEYS, "split", "score", "prediction")
@@ -481,8 +488,8 @@ def train_index_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_index_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The saved index model, trained first when none has been saved yet."""
-    path = model_path(spark, INDEX_MODEL_DIR)
+    """The index model saved for these input tables, trained first when there is none."""
+    path = index_model_path(spark, tables_dir)
     try:
         return PipelineModel.load(path)
     except Exception:

@@ -47,7 +47,7 @@ def test_index_model_reproduces_score_and_reloads(spark, small_dir):
     if kept == {"jumlah_pasien", "avg_review", "total_profit"}:
         for r in rows:
             assert r.prediction == pytest.approx(scores[(r.branch_name, r.month, r.year)], abs=1e-6)
-    model = PipelineModel.load(modeling.model_path(spark, modeling.INDEX_MODEL_DIR))
+    model = PipelineModel.load(modeling.index_model_path(spark, small_dir))
     again = {(r.branch_name, r.month, r.year): r.prediction
              for r in model.transform(modeling.prepared(modeling.labelled(spark, small_dir))).collect()}
     for r in rows:
