@@ -30,11 +30,6 @@ from carepulse.llm import textbytes
 WINDOW = 10
 SLICE_BYTES = 16 << 20
 
-_SEPARATOR = textbytes.separators("alphanumeric")
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[ord("A") : ord("Z") + 1] += 32
-_SPACE = 0x20
-_TEXT_END = 0x0A
 _TABLE_BITS = 20
 _LANES = 4096
 
@@ -95,7 +90,7 @@ class PassageIndex:
     def __init__(self, items: list[tuple[str, str]], window: int) -> None:
         owners: dict[bytes, set[str]] = defaultdict(set)
         for item, text in items:
-            spaced, _ = spaced_words(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0]))
+            spaced, _ = textbytes.spaced_words(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0]))
             tokens = spaced.tobytes().split()
             for first in range(max(1, len(tokens) - window + 1) if tokens else 0):
                 owners[b" " + b" ".join(tokens[first : first + window]) + b" "].add(item)
@@ -106,27 +101,6 @@ class PassageIndex:
         self.owners = {pattern: sorted(names) for pattern, names in owners.items()}
 
 
-def spaced_words(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case words with one space before and after each, texts ended by a line break.
-
-    Returns the new buffer and where each text starts in it.
-    """
-    begin, end, first = textbytes.words(buffer, np.append(offsets, len(buffer)), _SEPARATOR)
-    counts = np.diff(first)
-    lengths = end - begin
-    before = np.repeat(np.arange(len(counts)), counts) * 2 + np.arange(len(begin)) + 1
-    target = np.concatenate([[0], np.cumsum(lengths)[:-1]]) + before if len(begin) else begin
-    spaced = np.full(int(lengths.sum()) + len(begin) + 2 * len(counts), _SPACE, dtype=np.uint8)
-    shift = np.repeat(target - begin, lengths)
-    inside = np.flatnonzero(~_SEPARATOR[buffer])
-    spaced[inside + shift] = _FOLD[buffer[inside]]
-    word_bytes = np.concatenate([[0], np.cumsum(lengths)])
-    starts = word_bytes[first[:-1]] + first[:-1] + 2 * np.arange(len(counts))
-    ends = word_bytes[first[1:]] + first[1:] + 2 * np.arange(len(counts)) + 1
-    spaced[ends] = _TEXT_END
-    return spaced, starts
-
-
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for begin, end in sorted(spans):
@@ -143,8 +117,8 @@ def _search(index: PassageIndex, texts: pa.Array) -> tuple[np.ndarray, dict, dic
     spans: dict[int, set] = defaultdict(set)
     items: dict[int, set] = defaultdict(set)
     for row, buffer, offsets in textbytes.chunks(texts):
-        spaced, starts = spaced_words(buffer, offsets[:-1])
-        is_space = np.concatenate([[0], np.cumsum(spaced == _SPACE)])
+        spaced, starts = textbytes.spaced_words(buffer, offsets[:-1])
+        is_space = np.concatenate([[0], np.cumsum(spaced == textbytes.SPACE)])
         bounds = np.append(starts, len(spaced))
         n_words[row : row + len(starts)] = is_space[bounds[1:]] - is_space[starts] - 1
         for patterns in index.sets:

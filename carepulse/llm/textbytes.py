@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+SPACE = 0x20
 
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
@@ -67,6 +68,14 @@ def _power(base: int, length: int, name: str) -> np.ndarray:
     return known[:length]
 
 
+def fold_latin(buffer: np.ndarray) -> np.ndarray:
+    """Lower the capitals with diacritics of Western European texts, such as É; a copy."""
+    follows = np.zeros(len(buffer), dtype=bool)
+    follows[1:] = buffer[:-1] == 0xC3
+    capital = follows & (buffer >= 0x80) & (buffer <= 0x9E) & (buffer != 0x97)
+    return buffer + capital * np.uint8(0x20)
+
+
 class SpanHash:
     """Hashes of any byte spans of one buffer, A-Z counting as a-z."""
 
@@ -114,3 +123,30 @@ def words(
     begin = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     return begin, end, np.searchsorted(begin, offsets)
+
+
+_PUNCTUATION = separators("alphanumeric")
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[ord("A") : ord("Z") + 1] += 32
+_TEXT_END = 0x0A
+
+
+def spaced_words(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case words with one space before and after each, texts ended by a line break.
+
+    Returns the new buffer and where each text starts in it.
+    """
+    begin, end, first = words(buffer, np.append(offsets, len(buffer)), _PUNCTUATION)
+    counts = np.diff(first)
+    lengths = end - begin
+    before = np.repeat(np.arange(len(counts)), counts) * 2 + np.arange(len(begin)) + 1
+    target = np.concatenate([[0], np.cumsum(lengths)[:-1]]) + before if len(begin) else begin
+    spaced = np.full(int(lengths.sum()) + len(begin) + 2 * len(counts), SPACE, dtype=np.uint8)
+    shift = np.repeat(target - begin, lengths)
+    inside = np.flatnonzero(~_PUNCTUATION[buffer])
+    spaced[inside + shift] = _FOLD[buffer[inside]]
+    word_bytes = np.concatenate([[0], np.cumsum(lengths)])
+    starts = word_bytes[first[:-1]] + first[:-1] + 2 * np.arange(len(counts))
+    ends = word_bytes[first[1:]] + first[1:] + 2 * np.arange(len(counts)) + 1
+    spaced[ends] = _TEXT_END
+    return spaced, starts
