@@ -12,6 +12,20 @@ def _slot(column: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(BITS))
 
 
+def _marked(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``__possible``, whether the column may be among the wanted values."""
+    value = wanted.columns[0]
+    slots = wanted.where(F.col(value).isNotNull()).select(_slot(value).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6).alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("__bits")
+    )
+    marked = rows.withColumn("__slot", _slot(column))
+    found = marked.join(F.broadcast(words), F.shiftright("__slot", 6) == F.col("__word"), "left")
+    bit = F.expr("shiftright(__bits, cast(__slot & 63 AS int)) & 1")
+    possible = F.coalesce(bit == 1, F.lit(False)) & F.col(column).isNotNull()
+    return found.withColumn("__possible", possible).drop("__slot", "__word", "__bits")
+
+
 def possible_matches(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``column`` may be among the values of ``wanted``'s only column.
 
@@ -19,12 +33,17 @@ def possible_matches(rows: DataFrame, column: str, wanted: DataFrame) -> DataFra
     Each value sets one of ``BITS`` bits, so the table sent to every task never
     exceeds ``BITS / 64`` rows. Null values match nothing.
     """
-    value = wanted.columns[0]
-    slots = wanted.where(F.col(value).isNotNull()).select(_slot(value).alias("slot"))
-    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 AS int))")).alias("bits")
+    return _marked(rows, column, wanted).where("__possible").drop("__possible")
+
+
+def without_matches(rows: DataFrame, column: str, unwanted: DataFrame) -> DataFrame:
+    """Exactly the rows whose ``column`` is not among the values of ``unwanted``'s only column.
+
+    Only rows that the bitmap cannot clear are shuffled. Rows with a null value stay.
+    """
+    marked = _marked(rows, column, unwanted)
+    name = unwanted.columns[0]
+    doubtful = marked.where("__possible").join(
+        unwanted.withColumnRenamed(name, "__value"), F.col(column) == F.col("__value"), "left_anti"
     )
-    marked = rows.where(F.col(column).isNotNull()).withColumn("__slot", _slot(column))
-    found = marked.join(F.broadcast(words), F.shiftright("__slot", 6) == F.col("word"))
-    found = found.where(F.expr("shiftright(bits, cast(__slot & 63 AS int)) & 1") == 1)
-    return found.drop("__slot", "word", "bits")
+    return marked.where("NOT __possible").union(doubtful).drop("__possible")
