@@ -7,7 +7,10 @@ overlap can reach the threshold are worked out:
 * documents with equal shingle sets become one row;
 * a document of n shingles keeps only its first ``n - ceil(0.8 n) + 1`` columns,
   rarest first. Two documents that share none of these cannot be similar enough;
-* a pair is dropped if one set is too small for the other;
+* a pair is dropped if one set is too small for the other, or if too few columns
+  follow the one that they share;
+* shared leading columns are counted, and a pair is dropped if its remaining
+  columns could not make up for what is missing;
 * the remaining pairs get their full overlap counted.
 
 A column that many documents share is not multiplied out. One of its documents
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import textbytes
 from carepulse.llm.components import connected_components
+from carepulse.llm.prefilter import possible_matches, without_matches
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -34,18 +38,23 @@ COMMON_SHINGLES = 1 << 16
 _SEPARATOR = textbytes.separators("visible")
 _COUNTED_TOGETHER = 1 << 21
 _FACTORS = textbytes.mix(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
-_ROW = "n_shingles long, key_a long, key_b long"
+_SAME_SET = ["n_shingles", "key_a", "key_b"]
 
 
-def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's distinct shingle hashes, sorted; empty for a text without words."""
+def _word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By chunks of texts: word hashes, hashes of five words from each on, words before each text."""
     for _, buffer, offsets in textbytes.chunks(texts):
         begin, end, first = textbytes.words(buffer, offsets, _SEPARATOR)
         word = textbytes.SpanHash(buffer)(begin, end)
         sums = np.zeros(max(len(word) - SHINGLE_WORDS + 1, 0), dtype=np.uint64)
         for k in range(SHINGLE_WORDS):
             sums += word[k : k + len(sums)] * _FACTORS[k]
-        shingles = textbytes.mix(sums)
+        yield word, textbytes.mix(sums), first
+
+
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's distinct shingle hashes, sorted; empty for a text without words."""
+    for word, shingles, first in _word_runs(texts):
         for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
             count = high - low
             if count >= SHINGLE_WORDS:
@@ -61,13 +70,14 @@ def common_shingles(documents: DataFrame, limit: int = COMMON_SHINGLES) -> np.nd
     """The most frequent shingles with the most frequent last, as sorted-by-hash ranks.
 
     Only the order of columns follows from this table, never which pairs link, so
-    its size is fixed and shingles that are rare in every task are left out.
+    its size is fixed, shingles that are rare in every task are left out and runs
+    of words across two texts do no harm.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for shingles in _shingle_sets(batch.column(0)):
+            for _, shingles, _ in _word_runs(batch.column(0)):
                 held.append(shingles)
                 size += len(shingles)
                 if size >= _COUNTED_TOGETHER:
@@ -130,68 +140,102 @@ def _leading_columns(documents: DataFrame, common: np.ndarray, key: str) -> Data
             )
 
     rows = documents.select(F.col(key).cast("long").alias("id"), "text")
-    return rows.mapInArrow(lead, f"id long, {_ROW}, head array<long>")
+    return rows.mapInArrow(lead, "id long, n_shingles long, key_a long, key_b long, head array<long>")
 
 
-def _full_sets(documents: DataFrame, key: str) -> DataFrame:
-    """``id, shingles`` of every document."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pairs ``a, b`` with both texts, those whose full overlap reaches the threshold."""
+    for batch in batches:
+        linked = []
+        for left, right in zip(_shingle_sets(batch.column(2)), _shingle_sets(batch.column(3))):
+            overlap = len(np.intersect1d(left, right, assume_unique=True))
+            union = len(left) + len(right) - overlap
+            linked.append(overlap * 100 >= union * PERCENT)
+        yield batch.select(["a", "b"]).filter(pa.array(linked, type=pa.bool_()))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, shingles in enumerate(_shingle_sets(batch.column(1))):
-                ends = pa.array(np.array([0, len(shingles)], dtype=np.int32))
-                values = pa.ListArray.from_arrays(ends, pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, 1), values], names=["id", "shingles"]
-                )
 
-    rows = documents.select(F.col(key).cast("long").alias("id"), "text")
-    return rows.mapInArrow(sets, "id long, shingles array<long>")
-
-
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full overlap reaches the threshold."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    overlap = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - F.col("overlap")
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .withColumn("overlap", overlap)
-        .where(F.col("overlap") * 100 >= union * PERCENT)
-        .select("a", "b")
-    )
+def _promising(pairs: DataFrame, leading: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose shared leading columns leave room for enough overlap.
+
+    Of two sets, the one whose leading columns end first has all other shared
+    columns behind them.
+    """
+    left = leading.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("head").alias("left"))
+    right = leading.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("head").alias("right"))
+    behind = F.greatest("n_a", "n_b") * PERCENT / 100
+    most = F.size(F.array_intersect("left", "right")) + behind
+    enough = most * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
-def _within_bounds(size_a: str, size_b: str) -> F.Column:
-    return F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * PERCENT
+def _linked(pairs: DataFrame, leading: DataFrame, documents: DataFrame, key: str) -> DataFrame:
+    """The pairs ``a, b`` that are similar enough.
+
+    Texts travel to the pairs rather than shingles: compressed, they are smaller.
+    """
+    pairs = _promising(pairs, leading).checkpoint()
+    members = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+    texts = possible_matches(documents.select(key, "text"), key, members)
+    left = texts.select(F.col(key).alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col(key).alias("b"), F.col("text").alias("right"))
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return joined.mapInArrow(_compare, "a long, b long").distinct().checkpoint()
+
+
+def _can_reach(n_a: str, at_a: str, n_b: str, at_b: str) -> F.Column:
+    """Whether sets of these sizes, sharing these columns first, can be similar enough."""
+    sizes = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT
+    left = F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b))
+    return sizes & (left * (100 + PERCENT) >= (F.col(n_a) + F.col(n_b)) * PERCENT)
+
+
+def _shared_columns(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``shingle, id, n, at``: leading columns that two different sets share.
+
+    ``id`` stands for all documents with the same set.
+    """
+    columns = rows.select("id", *_SAME_SET, F.posexplode("head").alias("at", "shingle"))
+    shared = (
+        columns.groupBy("shingle")
+        .agg(F.min("id").alias("one"), F.max("id").alias("two"))
+        .where("one <> two")
+        .select("shingle")
+        .checkpoint()
+    )
+    columns = (
+        possible_matches(columns, "shingle", shared)
+        .join(shared, "shingle")
+        .groupBy("shingle", "at", *_SAME_SET)
+        .agg(F.lit(1))
+        .join(classes, _SAME_SET)
+        .select("shingle", "id", F.col("n_shingles").alias("n"), "at")
+        .checkpoint()
+    )
+    several = columns.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    return columns.join(several.select("shingle"), "shingle")
 
 
 def _component_links(columns: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Links between set representatives that connect all their components.
 
-    ``columns`` has ``shingle, id, n`` for every leading column that at least two
+    ``columns`` has ``shingle, id, n, at`` for every leading column that at least two
     representatives share.
     """
-    involved = columns.select("id").distinct()
-    sets = _full_sets(documents.join(involved, F.col(key) == F.col("id"), "left_semi"), key)
-    sets = sets.checkpoint()
-
-    first = columns.groupBy("shingle").agg(F.min_by(F.struct("id", "n"), "id").alias("first"))
+    leading = columns.groupBy("id", "n").agg(F.collect_list("shingle").alias("head")).checkpoint()
+    first = columns.groupBy("shingle").agg(F.min(F.struct("id", "n", "at")).alias("first"))
     pairs = (
         columns.join(first, "shingle")
-        .where((F.col("id") > F.col("first.id")) & _within_bounds("n", "first.n"))
+        .where((F.col("id") > F.col("first.id")) & _can_reach("n", "at", "first.n", "first.at"))
         .select(F.col("id").alias("a"), F.col("first.id").alias("b"))
         .distinct()
     )
-    links = _linked(pairs, sets).checkpoint()
+    links = _linked(pairs, leading, documents, key)
     turn = 0
     while True:
         labels = connected_components(links)
         labelled = (
             columns.join(labels, F.col("id") == F.col("node"), "left")
-            .select("shingle", "id", "n", F.coalesce("component", "id").alias("component"))
+            .select("shingle", "id", "n", "at", F.coalesce("component", "id").alias("component"))
             .checkpoint()
         )
         groups = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
@@ -218,7 +262,7 @@ def _component_links(columns: DataFrame, documents: DataFrame, key: str) -> Data
             chosen = labelled.join(mixed.select("shingle"), "shingle", "left_semi")
             other = chosen.groupBy("shingle").agg(
                 F.min_by(
-                    F.struct("id", "n", "component"), F.xxhash64("id", "shingle", F.lit(turn))
+                    F.struct("id", "n", "at", "component"), F.xxhash64("id", "shingle", F.lit(turn))
                 ).alias("one")
             )
             other = other.select("shingle", "one.*")
@@ -226,15 +270,17 @@ def _component_links(columns: DataFrame, documents: DataFrame, key: str) -> Data
             "shingle",
             F.col("id").alias("other"),
             F.col("n").alias("other_n"),
+            F.col("at").alias("other_at"),
             F.col("component").alias("other_component"),
         )
         pairs = (
             labelled.join(other, "shingle")
-            .where((F.col("component") != F.col("other_component")) & _within_bounds("n", "other_n"))
+            .where("component <> other_component")
+            .where(_can_reach("n", "at", "other_n", "other_at"))
             .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
             .distinct()
         )
-        links = links.union(_linked(pairs, sets)).checkpoint()
+        links = links.union(_linked(pairs, leading, documents, key))
         if last:
             return links
 
@@ -250,23 +296,15 @@ def similar_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     common = common_shingles(documents)
     rows = _leading_columns(documents, common, key).checkpoint()
-    same_set = ["n_shingles", "key_a", "key_b"]
     filled = rows.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = filled.groupBy(*same_set).agg(F.min("id").alias("first"))
-    heads = filled.join(
-        classes.select(*same_set, F.col("first").alias("id")), [*same_set, "id"], "left_semi"
-    )
-    columns = heads.select(
-        F.explode("head").alias("shingle"), "id", F.col("n_shingles").alias("n")
-    ).distinct()
-    shared = columns.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_ids")).where("n_ids > 1")
-    columns = columns.join(shared.select("shingle"), "shingle", "left_semi").checkpoint()
+    classes = filled.groupBy(*_SAME_SET).agg(F.min("id").alias("id"))
+    columns = _shared_columns(filled, classes).checkpoint()
 
     labels = connected_components(_component_links(columns, documents, key))
-    classes = classes.join(labels, F.col("first") == F.col("node"), "left").select(
-        *same_set, F.coalesce("component", "first").alias("component_id")
+    classes = classes.join(labels, F.col("id") == F.col("node"), "left").select(
+        *_SAME_SET, F.coalesce("component", "id").alias("component_id")
     )
-    return rows.join(classes, same_set, "left").select(
+    return rows.join(classes, _SAME_SET, "left").select(
         F.col("id").alias(key),
         "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
@@ -282,5 +320,5 @@ def shingle_components(spark: SparkSession, tables: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """Keep one document, the one with the smallest key, of each similar group."""
     groups = similar_documents(documents.select(key, "text"), key)
-    spare = groups.where(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(spare, key, "left_anti")
+    spare = groups.where(F.col(key) != F.col("component_id")).select(key).checkpoint()
+    return without_matches(documents, key, spare)
