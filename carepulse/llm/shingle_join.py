@@ -14,8 +14,9 @@ overlap can reach the threshold are worked out:
 * the remaining pairs get their full overlap counted.
 
 A column that many documents share is not multiplied out. One of its documents
-is compared with the others first; what turns out linked is one component, and
-only pairs across components are compared after that, until none is left.
+is compared with the others first; what turns out linked is one component. After
+that only pairs across components are compared: with a few documents of each
+column, then with more, and with all as soon as few pairs are left.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from carepulse.llm.prefilter import possible_matches, without_matches
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-COMMON_SHINGLES = 1 << 16
+COMMON_SHINGLES = 1 << 18
+PIVOTS = 8
 
 _SEPARATOR = textbytes.separators("visible")
 _COUNTED_TOGETHER = 1 << 21
@@ -96,8 +98,8 @@ def common_shingles(documents: DataFrame, limit: int = COMMON_SHINGLES) -> np.nd
 
     counted = documents.select("text").mapInArrow(count, "shingle long, n long")
     most = counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle")
-    rows = most.limit(limit).collect()
-    return np.array([r["shingle"] for r in reversed(rows)], dtype=np.int64).view(np.uint64)
+    found = most.limit(limit).select("shingle").toArrow().column(0).to_numpy()
+    return found[::-1].view(np.uint64)
 
 
 def _leading_columns(documents: DataFrame, common: np.ndarray, key: str) -> DataFrame:
@@ -179,7 +181,7 @@ def _linked(pairs: DataFrame, leading: DataFrame, documents: DataFrame, key: str
     left = texts.select(F.col(key).alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col(key).alias("b"), F.col("text").alias("right"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return joined.mapInArrow(_compare, "a long, b long").distinct().checkpoint()
+    return joined.mapInArrow(_compare, "a long, b long").checkpoint()
 
 
 def _can_reach(n_a: str, at_a: str, n_b: str, at_b: str) -> F.Column:
@@ -189,100 +191,82 @@ def _can_reach(n_a: str, at_a: str, n_b: str, at_b: str) -> F.Column:
     return sizes & (left * (100 + PERCENT) >= (F.col(n_a) + F.col(n_b)) * PERCENT)
 
 
-def _shared_columns(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """``shingle, id, n, at``: leading columns that two different sets share.
+def _shared_columns(sets: DataFrame) -> DataFrame:
+    """``shingle, id, n, at``: leading columns that at least two rows of ``sets`` share."""
+    columns = sets.select("id", F.col("n_shingles").alias("n"), F.posexplode("head").alias("at", "shingle"))
+    counts = columns.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows"))
+    shared = counts.where("rows > 1").select("shingle").checkpoint()
+    return possible_matches(columns, "shingle", shared).join(shared, "shingle").checkpoint()
 
-    ``id`` stands for all documents with the same set.
-    """
-    columns = rows.select("id", *_SAME_SET, F.posexplode("head").alias("at", "shingle"))
-    shared = (
-        columns.groupBy("shingle")
-        .agg(F.min("id").alias("one"), F.max("id").alias("two"))
-        .where("one <> two")
-        .select("shingle")
-        .checkpoint()
+
+def _pivots(columns: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` rows of each column, drawn by hash, with their values named ``other_*``."""
+    draw = F.xxhash64("id")
+    drawn = columns.groupBy("shingle", F.pmod(draw, F.lit(count))).agg(
+        F.min(F.struct(draw, "id", "n", "at", "component")).alias("one")
     )
-    columns = (
-        possible_matches(columns, "shingle", shared)
-        .join(shared, "shingle")
-        .groupBy("shingle", "at", *_SAME_SET)
-        .agg(F.lit(1))
-        .join(classes, _SAME_SET)
-        .select("shingle", "id", F.col("n_shingles").alias("n"), "at")
-        .checkpoint()
+    return _as_others(drawn.select("shingle", "one.*"))
+
+
+def _as_others(columns: DataFrame) -> DataFrame:
+    return columns.select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("id", "n", "at", "component"))
     )
-    several = columns.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    return columns.join(several.select("shingle"), "shingle")
 
 
 def _component_links(columns: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    """Links between set representatives that connect all their components.
+    """Links between documents that connect all their components.
 
     ``columns`` has ``shingle, id, n, at`` for every leading column that at least two
-    representatives share.
+    different sets share.
     """
     leading = columns.groupBy("id", "n").agg(F.collect_list("shingle").alias("head")).checkpoint()
-    first = columns.groupBy("shingle").agg(F.min(F.struct("id", "n", "at")).alias("first"))
+    first = columns.groupBy("shingle").agg(
+        F.min(F.struct("id", "n", "at")).alias("first"), F.count(F.lit(1)).alias("rows")
+    )
+    columns = columns.join(first, "shingle")
     pairs = (
-        columns.join(first, "shingle")
-        .where((F.col("id") > F.col("first.id")) & _can_reach("n", "at", "first.n", "first.at"))
+        columns.where((F.col("id") > F.col("first.id")) & _can_reach("n", "at", "first.n", "first.at"))
         .select(F.col("id").alias("a"), F.col("first.id").alias("b"))
         .distinct()
     )
     links = _linked(pairs, leading, documents, key)
-    turn = 0
+    columns = columns.where("rows > 2").select("shingle", "id", "n", "at").checkpoint()
+    pivots = PIVOTS
     while True:
         labels = connected_components(links)
-        labelled = (
-            columns.join(labels, F.col("id") == F.col("node"), "left")
-            .select("shingle", "id", "n", "at", F.coalesce("component", "id").alias("component"))
-            .checkpoint()
+        labelled = columns.join(labels, F.col("id") == F.col("node"), "left").select(
+            "shingle", "id", "n", "at", F.coalesce("component", "id").alias("component")
         )
         groups = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
         mixed = (
             groups.groupBy("shingle")
             .agg(
-                F.max_by("component", F.struct("members", "component")).alias("main"),
+                F.max(F.struct("members", "component")).alias("main"),
                 F.sum("members").alias("all"),
-                F.max("members").alias("most"),
             )
-            .where(F.col("all") > F.col("most"))
+            .where(F.col("all") > F.col("main.members"))
+            .select("shingle", "all", "main.*")
+            .withColumnRenamed("component", "main")
         ).checkpoint()
-        across, rows = mixed.agg(
-            F.sum((F.col("all") - F.col("most")) * F.col("all")), F.sum("all")
-        ).first()
+        across, rows = mixed.agg(F.sum((F.col("all") - F.col("members")) * F.col("all")), F.sum("all")).first()
         if not across:
             return links
-        turn += 1
-        last = across <= 8 * rows or turn > 3
-        if last:
-            other = labelled.join(mixed.select("shingle", "main"), "shingle")
-            other = other.where("component <> main")
-        else:
-            chosen = labelled.join(mixed.select("shingle"), "shingle", "left_semi")
-            other = chosen.groupBy("shingle").agg(
-                F.min_by(
-                    F.struct("id", "n", "at", "component"), F.xxhash64("id", "shingle", F.lit(turn))
-                ).alias("one")
-            )
-            other = other.select("shingle", "one.*")
-        other = other.select(
-            "shingle",
-            F.col("id").alias("other"),
-            F.col("n").alias("other_n"),
-            F.col("at").alias("other_at"),
-            F.col("component").alias("other_component"),
-        )
+        columns = labelled.join(mixed.select("shingle", "main"), "shingle").checkpoint()
+        last = across <= pivots * rows
+        others = _as_others(columns.where("component <> main")) if last else _pivots(columns, pivots)
         pairs = (
-            labelled.join(other, "shingle")
+            columns.join(others, "shingle")
             .where("component <> other_component")
             .where(_can_reach("n", "at", "other_n", "other_at"))
-            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+            .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b"))
             .distinct()
         )
         links = links.union(_linked(pairs, leading, documents, key))
         if last:
             return links
+        columns = columns.select("shingle", "id", "n", "at")
+        pivots *= PIVOTS
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -296,9 +280,11 @@ def similar_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     common = common_shingles(documents)
     rows = _leading_columns(documents, common, key).checkpoint()
-    filled = rows.where("n_shingles > 0 AND id IS NOT NULL")
-    classes = filled.groupBy(*_SAME_SET).agg(F.min("id").alias("id"))
-    columns = _shared_columns(filled, classes).checkpoint()
+    filled = rows.where("n_shingles > 0 AND id IS NOT NULL").withColumn("row", F.xxhash64("id", *_SAME_SET))
+    classes = filled.groupBy(*_SAME_SET).agg(F.min("id").alias("id")).checkpoint()
+    copies = filled.select("id", "row", *_SAME_SET).join(classes.withColumnRenamed("id", "one"), _SAME_SET)
+    copies = copies.where("id <> one").select("row").checkpoint()
+    columns = _shared_columns(without_matches(filled, "row", copies))
 
     labels = connected_components(_component_links(columns, documents, key))
     classes = classes.join(labels, F.col("id") == F.col("node"), "left").select(
