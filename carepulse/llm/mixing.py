@@ -7,7 +7,7 @@ three documents at a time exchange chance in the one direction that changes
 neither the expected number of documents nor of words, until one of them is
 decided. A source is worked on in blocks of bounded size; the two or so documents
 that a block cannot decide go on to the next level. The last few of a source are
-rounded, and one exchange of documents brings the words back to the target.
+rounded, and exchanges of documents bring the words back to the target.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def balance(sizes: list[float], chances: list[float], seed: int) -> list[float]:
 
 
 def land(sizes: list[float], chances: list[float], wanted: float) -> list[float]:
-    """Round the undecided chances and come as near to ``wanted`` words as one exchange can."""
+    """Round the undecided chances, then exchange documents while that comes nearer to ``wanted``."""
     undecided = [k for k, p in enumerate(chances) if 0 < p < 1]
     settled = sum(size for size, p in zip(sizes, chances) if p == 1)
     best = min(
@@ -105,17 +105,26 @@ def land(sizes: list[float], chances: list[float], wanted: float) -> list[float]
     chances = list(chances)
     for k, pick in zip(undecided, best):
         chances[k] = pick
-    short = wanted - sum(size for size, p in zip(sizes, chances) if p)
+    while True:
+        short = wanted - sum(size for size, p in zip(sizes, chances) if p)
+        exchange = _best_exchange(sizes, chances, short)
+        if not exchange:
+            return chances
+        for k in exchange:
+            chances[k] = 1.0 - chances[k]
+
+
+def _best_exchange(sizes: list[float], chances: list[float], short: float) -> tuple[int, ...]:
+    """Which document to add, drop or swap to bring in ``short`` more words; none if nothing helps."""
     spare = sorted((sizes[k], k) for k, p in enumerate(chances) if not p)
-    exchange, error = None, abs(short)
+    options = [(abs(short - size), (k,)) for size, k in spare]
     for k in (k for k, p in enumerate(chances) if p):
+        options.append((abs(short + sizes[k]), (k,)))
         at = bisect(spare, (sizes[k] + short, -1))
         for size, other in spare[max(0, at - 1) : at + 1]:
-            if abs(short - size + sizes[k]) < error:
-                exchange, error = (k, other), abs(short - size + sizes[k])
-    if exchange:
-        chances[exchange[0]], chances[exchange[1]] = 0.0, 1.0
-    return chances
+            options.append((abs(short - size + sizes[k]), (k, other)))
+    error, exchange = min(options, default=(abs(short), ()))
+    return exchange if error < abs(short) - 1e-6 else ()
 
 
 def _fly(block: pd.DataFrame) -> pd.DataFrame:
