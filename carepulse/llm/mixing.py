@@ -6,8 +6,9 @@ remaining chance. Which documents get that extra turn is drawn by the cube metho
 three documents at a time exchange chance in the one direction that changes
 neither the expected number of documents nor of words, until one of them is
 decided. A source is worked on in blocks of bounded size; the two or so documents
-that a block cannot decide go on to the next level. The last few of a source are
-rounded, and exchanges of documents bring the words back to the target.
+that a block cannot decide go on to the next level. The last block of a source also
+has half a block of documents that waited for it. What it cannot decide is rounded,
+and exchanges of documents bring the words back to the target.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_ROWS = 4096
 
+WAITING = -1
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -128,6 +130,8 @@ def _best_exchange(sizes: list[float], chances: list[float], short: float) -> tu
 
 
 def _fly(block: pd.DataFrame) -> pd.DataFrame:
+    if block["block"].iloc[0] == WAITING:
+        return block
     block = block.sort_values(["draw", "doc_id", "size"]).reset_index(drop=True)
     sizes = (block["size"] * block["rows"]).astype(float).tolist()
     wanted = float((block["chance"] * sizes).sum())
@@ -149,10 +153,18 @@ def choose_copies(sizes: DataFrame, ratios: Mapping[str | None, float]) -> DataF
     units = sizes.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
     units = units.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     units = units.withColumn("draw", F.xxhash64("doc_id", "source", "size")).checkpoint()
-    columns = [*units.columns, "blocks"]
+    columns = [*units.columns, "late", "blocks"]
     between = (F.col("chance") > 1e-9) & (F.col("chance") < 1 - 1e-9)
     decided = units.where(~between)
-    open_units, level = units.where(between), 0
+    totals = units.where(between).groupBy(F.col("source").alias("name"))
+    totals = totals.agg((2 * F.ceil(F.count(F.lit(1)) / BLOCK_ROWS)).alias("halves"))
+    late = F.pmod(F.xxhash64("draw", F.lit(0)), F.col("halves")) == 0
+    open_units = (
+        units.where(between)
+        .join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("name")))
+        .select(*units.columns, late.alias("late"))
+    )
+    level = 0
     while True:
         level += 1
         counts = open_units.groupBy("source").agg(
@@ -160,6 +172,7 @@ def choose_copies(sizes: DataFrame, ratios: Mapping[str | None, float]) -> DataF
         )
         named = counts.withColumnRenamed("source", "name")
         block = F.pmod(F.xxhash64("draw", F.lit(level)), F.col("blocks"))
+        block = F.when(F.col("late") & (F.col("blocks") > 1), WAITING).otherwise(block)
         flown = (
             open_units.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name")))
             .select(*columns, block.alias("block"))
@@ -167,12 +180,12 @@ def choose_copies(sizes: DataFrame, ratios: Mapping[str | None, float]) -> DataF
             .applyInPandas(
                 lambda rows: _fly(rows).drop(columns="block"),
                 ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in units.schema)
-                + ", blocks long",
+                + ", late boolean, blocks long",
             )
             .drop("blocks")
             .checkpoint()
         )
-        decided = decided.union(flown.where(~between))
+        decided = decided.union(flown.where(~between).drop("late"))
         open_units = flown.where(between)
         if open_units.isEmpty():
             break
