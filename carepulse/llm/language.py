@@ -157,21 +157,22 @@ def add_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts):
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], dtype=object)
         best = np.full(len(texts), len(known.languages))
         score = np.zeros(len(texts))
         if known.languages:
-            for row, buffer, offsets in textbytes.chunks(pa.array(texts, type=pa.string())):
+            for row, buffer, offsets in textbytes.chunks(texts):
                 shares = _identify(known, buffer, offsets)
                 here = slice(row, row + len(shares))
                 best[here] = shares.argmax(axis=1)
                 score[here] = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
-        letters = np.array([_has_letter(text) for text in texts], dtype=bool)
+        letters = np.array([_has_letter(text.as_py()) for text in texts], dtype=bool)
         best[~letters], score[~letters] = len(known.languages), 0.0
-        return texts.to_frame("lang_pred").assign(lang_pred=names[best], score=score)
+        columns = [pa.array(names[best], type=pa.string()), pa.array(score)]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
 
     found = documents.withColumn("__language", identify("text"))
     return found.withColumns(

@@ -161,18 +161,18 @@ def add_score(documents: DataFrame, machine: Machine, name: str = "toxicity") ->
     """
     shared = documents.sparkSession.sparkContext.broadcast(machine)
 
-    @F.pandas_udf("double")
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         fitted = shared.value
         slot = np.full(1 << _BUCKET_BITS, -1, dtype=np.int16)
         slot[fitted.terms] = np.arange(len(fitted.terms))
         scores = np.zeros(len(texts))
-        for row, count, owners, buckets in _terms(pa.array(texts, type=pa.string())):
+        for row, count, owners, buckets in _terms(texts):
             rows = slot[buckets]
             known = rows >= 0
             owners, rows = _distinct(owners[known], rows[known].astype(np.int64))
             scores[row : row + count] = fitted.score(owners, rows, count)
-        return texts.__class__(scores)
+        return pa.array(scores)
 
     return documents.withColumn(name, score("text"))
 
