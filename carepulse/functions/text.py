@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 MONEY = T.DecimalType(19, 2)
 
@@ -46,7 +46,7 @@ def to_whole(c, dtype: T.DataType = T.IntegerType()) -> Column:
     ``2.5``, junk and values outside the type's range give NULL.
     """
     text = F.trim(_col(c))
-    digits = F.regexp_replace(text, r"\.0+$", "")
+    digits = F.regexp_replace(text, r"\.0+\z", "")
     return F.when(text.rlike(WHOLE_PATTERN), digits.try_cast(dtype))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 BOOSTERS = {
     "gbr": {"trees": 100, "learning_rate": 0.1, "depth": 3, "min_leaf": 1},
     "deep": {"trees": 100, "learning_rate": 0.3, "depth": 6, "min_leaf": 1},
-    "min_leaf": {"trees": 100, "learning_rate": 0.1, "depth": 5, "min_leaf": 20},
+    "min_leaf": {"trees": 100, "learning_rate": 0.1, "depth": 4, "min_leaf": 20},
 }
 MAX_TREE_DEPTH = 30
 
@@ -129,6 +129,8 @@ def variance_inflation(g: np.ndarray, tolerance: float = 1e-10) -> list[float |
     ``1 / (1 - R2)`` with the uncentred R2 = 1 - RSS / x'x; NULL when the other
     columns explain it exactly.
     """
+    length = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))
+    g = g / np.outer(length, length)
     out = []
     k = g.shape[0]
     for i in range(k):

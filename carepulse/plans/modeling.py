@@ -362,7 +362,7 @@ def booster_holdout_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The boosting grid: trees, learning rate, depth, rows per leaf and row sampling.
 BOOSTING_GRID = {
     "trees": [100, 200, 300],
-    "learning_rate": [0.01, 0.1, 0.2],
+    "learning_rate": [0.01, 0.05, 0.1],
     "depth": [3, 4, 5],
     "min_leaf": [1, 2, 4],
     "subsample": [0.8, 0.9, 1.0],

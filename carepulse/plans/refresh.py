@@ -249,7 +249,7 @@ def resume_refresh(spark: SparkSession, tables_dir: str, slices_per_job: int = 1
 
     Slices are written with dynamic partition overwrite, ``slices_per_job`` at
     a time, and each job's slices are recorded in a log table once the job has
-    committed. A restart skips logged slices and rewrites any slice whose job
+    committed. Each input has its own table. A restart skips logged slices and rewrites any slice whose job
     did not finish, so after the last run every visit is present exactly once.
     ``stop_after_jobs`` stops early (used to exercise restarts).
     """
@@ -258,9 +258,8 @@ def resume_refresh(spark: SparkSession, tables_dir: str, slices_per_job: int = 1
     billed = billed.checkpoint(eager=True)
     wanted = sorted(r["slice"] for r in billed.select("slice").distinct().collect())
     done = set(committed_slices(spark, run))
-    target = settings.qualified(spark, SLICED_TABLE)
-    if not catalog.table_exists(spark, SLICED_TABLE):
-        billed.limit(0).write.format("parquet").partitionBy("slice").saveAsTable(target)
+    columns = billed.select(*billing.BILLED_COLUMNS, "slice").schema
+    target = catalog.ensure_partitioned_table(spark, f"{SLICED_TABLE}_{run}", columns, "slice")
     todo = [s for s in wanted if s not in done]
     jobs = 0
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -273,8 +272,7 @@ def resume_refresh(spark: SparkSession, tables_dir: str, slices_per_job: int = 1
             part = billed.filter(F.col("slice").isin(batch))
             part.select(*billing.BILLED_COLUMNS, "slice").write.insertInto(target, overwrite=True)
             log = spark.createDataFrame([(run, s) for s in batch], "run string, slice string")
-            log.write.mode("append").format("parquet").saveAsTable(
-                settings.qualified(spark, SLICE_LOG_TABLE))
+            catalog.write_table(log, SLICE_LOG_TABLE, mode="append")
             jobs += 1
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -284,13 +282,15 @@ def resume_refresh(spark: SparkSession, tables_dir: str, slices_per_job: int = 1
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """Identifies one input: the files of every source table, hashed."""
+    """Identifies one input: name, size and time of every source file, hashed."""
     import hashlib
 
     files = sorted(tables.read_feed(spark, tables_dir).inputFiles())
     for df in tables.read_lookups(spark, tables_dir).values():
         files += sorted(df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    found = spark.read.format("binaryFile").load(files).select("path", "length", F.unix_micros("modificationTime"))
+    rows = sorted(map(str, found.collect()))
+    return hashlib.sha256("\n".join(rows).encode()).hexdigest()[:16]
 
 
 def committed_slices(spark: SparkSession, run: str) -> list[str]:

@@ -4,10 +4,9 @@ Every job reads its locations from the Spark session so that one cluster-wide
 configuration decides them:
 
 * ``carepulse.database``: catalog database for written tables (default ``carepulse``).
-* ``carepulse.output.dir``: folder for CSV exports and slice logs; defaults to a
-  folder inside ``spark.sql.warehouse.dir``.
-* ``spark.checkpoint.dir``: shared folder used to cut lineage and to keep
-  streaming progress. It must be set by the cluster (or by tests).
+* ``carepulse.output.dir``: shared folder for tables, CSV exports, models and
+  streaming progress; defaults to a folder inside ``spark.sql.warehouse.dir``.
+* ``spark.checkpoint.dir``: shared folder used to cut lineage. It must be set by the cluster (or by tests).
 """
 
 from __future__ import annotations
@@ -39,6 +38,10 @@ def output_dir(spark: SparkSession) -> str:
     return f"{warehouse}/carepulse_outputs"
 
 
+def table_path(spark: SparkSession, table: str) -> str:
+    return f"{output_dir(spark)}/tables/{database(spark)}/{table}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session; fails when unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -1,22 +1,31 @@
-"""Writing and reading the jobs' catalog tables."""
+"""Writing and reading the jobs' catalog tables.
+
+Every table's files lie in a folder of its own below the output folder, so a new
+process finds the tables of earlier ones even where the catalog lives only as
+long as its session: a table that the catalog lacks is attached from its folder.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from carepulse import settings
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                columns: list[str] | None = None) -> DataFrame:
-    """Replaces catalog table ``name`` in the jobs' database and returns it read back.
+                columns: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
+    """Replaces table ``name`` (or with mode ``append`` adds to it) and returns it read back.
 
     Reading the written table cuts the lineage: later steps start from the
     stored files, and a lost executor only costs the step that was running.
     """
     spark = df.sparkSession
     target = settings.qualified(spark, name)
-    writer = df.write.mode("overwrite").format("parquet")
+    if mode == "append":
+        table_exists(spark, name)
+    writer = df.write.mode(mode).format("parquet").option("path", settings.table_path(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(target)
@@ -24,9 +33,44 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return out.select(*columns) if columns else out
 
 
+def ensure_partitioned_table(spark: SparkSession, name: str, schema: T.StructType, partition: str) -> str:
+    """The full name of a table partitioned by its column ``partition``, created empty if new."""
+    target = settings.qualified(spark, name)
+    if spark.catalog.tableExists(target.replace("`", "")):
+        return target
+    if _problem(spark, settings.table_path(spark, name)) == "PATH_NOT_FOUND":
+        write_table(spark.createDataFrame([], schema), name, partition_by=[partition])
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet PARTITIONED BY ({partition}) "
+                  f"LOCATION '{settings.table_path(spark, name)}'")
+        spark.catalog.recoverPartitions(target)
+    return target
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    table_exists(spark, name)
     return spark.table(settings.qualified(spark, name))
 
 
+def _problem(spark: SparkSession, path: str) -> str | None:
+    """Why a folder cannot be read as a table: it is missing or holds no rows' files."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return error.getCondition()
+        raise
+    return None
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(f"{settings.ensure_database(spark)}.{name}")
+    """Whether an unpartitioned table exists; attaches one that an earlier process wrote."""
+    target = settings.qualified(spark, name)
+    if spark.catalog.tableExists(target.replace("`", "")):
+        return True
+    path = settings.table_path(spark, name)
+    if _problem(spark, path):
+        return False
+    spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{path}'")
+    return True
