@@ -44,7 +44,7 @@ class PatternSet:
         self.reach = self.head - self.block + 1
         heads = np.frombuffer(b"".join(p[: self.head] for p in patterns), dtype=np.uint8)
         heads = heads.reshape(len(patterns), self.head)
-        self.shift = np.full(1 << _TABLE_BITS, self.reach, dtype=np.int64)
+        self.shift = np.full(1 << _TABLE_BITS, self.reach, dtype=np.int32)
         for at in range(self.reach):
             keys = self._keys(heads, np.full(len(patterns), at), rows=np.arange(len(patterns)))
             np.minimum.at(self.shift, keys, self.reach - 1 - at)
@@ -222,6 +222,9 @@ def passage_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark window, with their own columns."""
-    rows = documents.select(F.struct("*").alias("document"), F.col("text"))
-    marked = mark_passages(rows, benchmark)
-    return marked.where(F.size("passage_spans") == 0).select("document.*")
+    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    rows = documents.select(F.struct(F.lit(0).alias("__row"), *others).alias("others"), "text")
+    clean = mark_passages(rows, benchmark).where(F.size("passage_spans") == 0)
+    return clean.select(
+        *(F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in documents.columns)
+    )
