@@ -3,7 +3,7 @@
 Pages of one host share a layout. Each page names the innermost container that
 holds nearly all of its readable text, as a path of tags and classes with digits
 generalised. Per host the path with most text behind it wins, and every page is
-extracted from that path; a page that lacks it keeps its own.
+extracted from that path; a page whose text stands elsewhere keeps its own.
 """
 
 from __future__ import annotations
@@ -159,8 +159,9 @@ def _extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
     texts = []
     for page, path in zip(pages, paths):
         found = readable_blocks(page)
+        own, held = main_container(found)
         text = text_under(found, path) if path else ""
-        texts.append(text or text_under(found, main_container(found)[0]))
+        texts.append(text if len(text) >= CONTAINER_SHARE * held else text_under(found, own))
     return pd.Series(texts, dtype=object)
 
 

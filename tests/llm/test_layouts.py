@@ -86,3 +86,13 @@ def test_main_text_of_pages(spark):
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(rows).collect()}
     assert found == dict.fromkeys(range(6), text) | {6: "", 7: "", 8: "deep", 9: "plain"}
     assert html_text.extract_text(rows.limit(0)).isEmpty()
+
+
+def test_page_whose_text_is_not_where_its_host_has_it(spark):
+    story = "<body><div class=story><p>{}</p></div></body>"
+    pages = [(k, "https://h.example", story.format(f"Long story {k} " * 50)) for k in range(5)]
+    pages.append((5, "https://h.example", "<div class=story>One line</div><div class=report>" + "word " * 100 + "</div>"))
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(rows).collect()}
+    assert " ".join(["word"] * 100) in found[5]
+    assert found[0] == " ".join(["Long story 0"] * 50)
