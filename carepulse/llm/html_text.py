@@ -2,22 +2,26 @@
 
 Pages of one host share a layout. Each page names the innermost container that
 holds nearly all of its readable text, as a path of tags and classes with digits
-generalised. Per host the path with most text behind it wins, and every page is
-extracted from that path; a page whose text stands elsewhere keeps its own.
+generalised. Per host the path with most text behind it wins; a page whose text
+stands elsewhere keeps its own. Text beside that container, such as a title or a
+lead, belongs to the page too, unless most pages of the host repeat it there.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTAINER_SHARE = 0.9
+# Fewer pages than these cannot agree that a text is furniture.
+LEAST_PAGES = 3
 
 # Elements that never hold article text.
 DROPPED_TAGS = frozenset(
@@ -145,49 +149,100 @@ def main_container(found: list[tuple[str, str]]) -> tuple[str, int]:
     return deepest, held[deepest]
 
 
-def text_under(found: list[tuple[str, str]], path: str) -> str:
-    """Blocks inside a container path, one per line."""
-    return "\n".join(text for at, text in found if at == path or at.startswith(f"{path}>"))
+def _within(path: str, container: str) -> bool:
+    return f"{path}>".startswith(f"{container}>")
 
 
-def _vote(pages: pd.Series) -> pd.DataFrame:
-    votes = [main_container(readable_blocks(page)) for page in pages]
-    return pd.DataFrame(votes, columns=["path", "chars"])
+def _digest(text: str) -> int:
+    hashed = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8)
+    return int.from_bytes(hashed.digest(), "big", signed=True)
+
+
+def container_digests(found: list[tuple[str, str]]) -> dict[str, int]:
+    """Per container path, a digest of the path and the text directly in it.
+
+    Parts of an ``article`` or ``main`` element are left out: they are never furniture.
+    """
+    held: dict[str, list[str]] = {}
+    for path, text in found:
+        if ">article" not in path and ">main" not in path:
+            held.setdefault(path, [path]).append(text)
+    return {path: _digest("\n".join(texts)) for path, texts in held.items()}
+
+
+def page_text(found: list[tuple[str, str]], host_path: str | None, repeated: Iterable[int]) -> str:
+    """The blocks of a page, one per line, without containers that its host repeats.
+
+    What stands in the main container always stays. That is the host's, or the page's
+    own one if the host's has no text here or lies apart from it.
+    """
+    main, _ = main_container(found)
+    if host_path and (_within(host_path, main) or _within(main, host_path)):
+        if any(_within(path, host_path) for path, _ in found):
+            main = host_path
+    known = set(repeated)
+    digests = container_digests(found) if known else {}
+    furniture = {path for path, digest in digests.items() if digest in known and not _within(path, main)}
+    return "\n".join(text for path, text in found if path not in furniture)
 
 
-def _extract(pages: pd.Series, paths: pd.Series) -> pd.Series:
-    texts = []
-    for page, path in zip(pages, paths):
+def _vote(pages: pd.Series) -> pd.DataFrame:
+    votes = []
+    for page in pages:
         found = readable_blocks(page)
-        own, held = main_container(found)
-        text = text_under(found, path) if path else ""
-        texts.append(text if len(text) >= CONTAINER_SHARE * held else text_under(found, own))
+        path, chars = main_container(found)
+        main = _digest("\n".join(text for at, text in found if _within(at, path)))
+        votes.append((path, chars, main, list(container_digests(found).values())))
+    return pd.DataFrame(votes, columns=["path", "chars", "main", "containers"])
+
+
+def _extract(pages: pd.Series, paths: pd.Series, repeated: pd.Series) -> pd.Series:
+    texts = [
+        page_text(readable_blocks(page), path, () if known is None else known)
+        for page, path, known in zip(pages, paths, repeated)
+    ]
     return pd.Series(texts, dtype=object)
 
 
+def _repeated_containers(votes: DataFrame) -> DataFrame:
+    """``host, repeated``: digests of containers that over half of a host's pages have.
+
+    Pages with the same main text count once, so copies of a page agree on nothing.
+    """
+    pages = votes.select("host", "main").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    containers = votes.select("host", "main", F.explode("containers").alias("container")).distinct()
+    counts = containers.groupBy("host", "container").agg(F.count(F.lit(1)).alias("n"))
+    agreed = counts.where(F.col("n") >= LEAST_PAGES).join(pages, "host").where("2 * n > pages")
+    return agreed.groupBy("host").agg(F.collect_list("container").alias("repeated"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` of ``pages(url, html, ...)`` by the main ``text``.
 
     Null, empty and textless pages give an empty text. Pages without a readable host
-    use their own container. Ties between paths go to the first in text order.
+    keep all readable text. Ties between paths go to the first in text order.
     """
-    vote = F.pandas_udf(_vote, "path string, chars long")
+    vote = F.pandas_udf(_vote, "path string, chars long, main long, containers array<long>")
     extract = F.pandas_udf(_extract, "string")
     host = F.lower(F.try_parse_url("url", F.lit("HOST")))
     votes = (
         pages.select(host.alias("host"), vote("html").alias("vote"))
         .where("host IS NOT NULL AND vote.chars > 0")
-        .groupBy("host", "vote.path")
-        .agg(F.sum("vote.chars").alias("chars"))
+        .select("host", "vote.*")
+        .checkpoint()
     )
-    winners = votes.groupBy("host").agg(
+    paths = votes.groupBy("host", "path").agg(F.sum("chars").alias("chars"))
+    winners = paths.groupBy("host").agg(
         F.min(F.struct((-F.col("chars")).alias("rank"), "path")).getField("path").alias("__path")
     )
+    layouts = winners.join(_repeated_containers(votes), "host", "left").select(
+        F.col("host").alias("__host"), "__path", F.col("repeated").alias("__repeated")
+    )
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("html", "text")]
     return (
         pages.withColumn("__host", host)
-        .join(winners.withColumnRenamed("host", "__host"), "__host", "left")
-        .select(*kept, extract("html", "__path").alias("text"))
+        .join(layouts, "__host", "left")
+        .select(*kept, extract("html", "__path", "__repeated").alias("text"))
     )
 
 

@@ -94,5 +94,23 @@ def test_page_whose_text_is_not_where_its_host_has_it(spark):
     pages.append((5, "https://h.example", "<div class=story>One line</div><div class=report>" + "word " * 100 + "</div>"))
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(rows).collect()}
-    assert " ".join(["word"] * 100) in found[5]
+    assert found[5] == "One line\n" + " ".join(["word"] * 100)
     assert found[0] == " ".join(["Long story 0"] * 50)
+
+
+def test_text_beside_the_main_container_stays_unless_the_host_repeats_it(spark):
+    page = (
+        "<body><div class=top>Our town paper</div><div class=post><h1>Title {0}</h1><div class=lead>Lead {0}</div>"
+        "<div class=body><h2>Summary</h2>{1}</div></div><div class=end>Last part {0}</div></body>"
+    )
+    long = [" ".join([f"word{k}"] * 200) for k in range(6)]
+    pages = [(k, "https://h.example", page.format(k, long[k])) for k in range(6)]
+    pages += [(6, "https://h.example", page.format(6, "short")), (7, None, page.format(7, "short"))]
+    pages += [(k, "https://copies.example", page.format(8, long[0])) for k in range(8, 14)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"].split("\n") for r in html_text.extract_text(rows).collect()}
+    for k in range(6):
+        assert found[k] == [f"Title {k}", f"Lead {k}", "Summary", long[k], f"Last part {k}"]
+    assert found[6] == ["Title 6", "Lead 6", "Summary", "short", "Last part 6"]
+    assert found[7] == ["Our town paper", "Title 7", "Lead 7", "Summary", "short", "Last part 7"]
+    assert found[8] == found[13] == ["Our town paper", "Title 8", "Lead 8", "Summary", long[0], "Last part 8"]
