@@ -47,3 +47,17 @@ def without_matches(rows: DataFrame, column: str, unwanted: DataFrame) -> DataFr
         unwanted.withColumnRenamed(name, "__value"), F.col(column) == F.col("__value"), "left_anti"
     )
     return marked.where("NOT __possible").union(doubtful).drop("__possible")
+
+
+def without_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """One row of each value of ``column``, which has no nulls.
+
+    Only rows whose value may repeat are shuffled, after each task has folded its own.
+    """
+    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = counts.where("__rows > 1").select(column).checkpoint()
+    if repeated.isEmpty():
+        return rows
+    marked = _marked(rows, column, repeated)
+    once = marked.where("__possible").dropDuplicates([column])
+    return marked.where("NOT __possible").union(once).drop("__possible")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import textbytes
 from carepulse.llm.components import connected_components
-from carepulse.llm.prefilter import possible_matches, without_matches
+from carepulse.llm.prefilter import possible_matches, without_matches, without_repeats
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -304,7 +304,19 @@ def shingle_components(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keep one document, the one with the smallest key, of each similar group."""
-    groups = similar_documents(documents.select(key, "text"), key)
-    spare = groups.where(F.col(key) != F.col("component_id")).select(key).checkpoint()
-    return without_matches(documents, key, spare)
+    """Keep one row, the one with the smallest key, of each similar group.
+
+    Keys may repeat or be null: rows are told apart by key and text, and rows that
+    agree in both are one document. A null key comes after all others.
+    """
+    rows = without_repeats(documents.withColumn("__row", F.xxhash64(key, "text")), "__row")
+    groups = similar_documents(rows.select("__row", "text"), "__row")
+    linked = groups.where("__row <> component_id").select("__row", "component_id").checkpoint()
+    heads = linked.select(F.col("component_id").alias("__row"), "component_id").distinct()
+    members = linked.union(heads)
+    keys = possible_matches(rows.select("__row", F.col(key).alias("key")), "__row", members.select("__row"))
+    members = members.join(keys, "__row").checkpoint()
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "__row")).getField("__row")
+    kept = members.groupBy("component_id").agg(first.alias("kept")).select("kept")
+    spare = without_matches(members.select("__row"), "__row", kept).checkpoint()
+    return without_matches(rows, "__row", spare).drop("__row")

@@ -42,7 +42,16 @@ def test_near_duplicates_leave_the_first_and_all_other_columns(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_shingles int, component_id string")
     kept = shingle_join.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3], rows[4]}
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[4]}
+
+
+def test_near_duplicates_with_repeated_shared_and_null_keys(spark):
+    first, second, third = (" ".join(f"{name}{k}" for k in range(100)) for name in "abc")
+    once = [(1, first), (5, second), (None, third), (7, None), (8, "")]
+    copies = [(5, first + " more"), (None, first), (None, second + " more"), (9, second)]
+    rows = spark.createDataFrame(once * 3 + copies * 2, DOCUMENTS).repartition(4)
+    kept = [tuple(r) for r in shingle_join.drop_near_duplicates(rows).collect()]
+    assert sorted(kept, key=str) == sorted(once, key=str)
 
 
 def test_empty_tables(spark):
