@@ -60,7 +60,9 @@ def format_windows(
     turns = turns.withColumn("end", F.sum("tokens").over(before)).withColumns(
         {
             "span": F.floor((F.col("end") - F.col("tokens")) / span_tokens),
-            "opening": F.first(F.when(F.col("role") == "system", F.col("text"))).over(whole),
+            "opening": F.first(
+                F.when(F.col("role") == "system", F.col("text")), ignorenulls=True
+            ).over(whole),
         }
     )
     next_start = (F.col("span") + 1) * span_tokens

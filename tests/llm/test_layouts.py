@@ -71,6 +71,18 @@ def test_conversations_survive_formatting(spark):
     assert chat_windows.conversation_digests(rows.limit(0)).isEmpty()
 
 
+def test_every_window_has_a_system_turn_that_is_not_the_first_row(spark):
+    # Made up: a long conversation with a turn of unknown place, which sorts first.
+    turns = [(1, None, "user", "hello"), (1, 0, "system", "be brief")]
+    turns += [(1, k, "user" if k % 2 else "assistant", "word " * 300) for k in range(1, 12)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = [r["formatted"] for r in chat_windows.format_windows(rows).collect()]
+    assert len(windows) > 2
+    assert [w.count("<|turn|>system<|text|>be brief<|end|>") for w in windows] == [1] * len(windows)
+    found = chat_windows.conversation_digests(rows)
+    assert [tuple(r)[:5] for r in found.collect()] == conversation_digests(turns)
+
+
 PAGE = """<html><head><title>T</title><style>p {{}}</style></head><body><nav><a>Home</a></nav>
 <div class="{box}"><h1>Title &amp; more</h1><p>First   line<br>goes <b>on</b>.</p><div class="ad">Buy</div>
 <p>Second &lt;line&gt;</p></div><div id="comments"><p>Nice!</p></div><aside>Side</aside>
