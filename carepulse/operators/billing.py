@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.functions.dates import stay_days
-from carepulse.functions.text import MONEY
+from carepulse.functions.text import MONEY, to_whole
+from carepulse.operators import cleaning
 from carepulse.operators.cleaning import clean_tariffs
 from carepulse.operators.lookups import (
     LABEL_LOOKUPS,
@@ -29,7 +30,7 @@ from carepulse.operators.lookups import (
     lookup_encode,
     maybe_broadcast,
 )
-from carepulse.operators.patients import encode_patients
+from carepulse.operators.patients import encode_patients, patient_dimension, with_first_record
 
 FACT_COLUMNS = [
     "id_trx", "date_in", "date_out", "id_branch", "id_patient", "id_hospital_care", "id_room",
@@ -37,13 +38,21 @@ FACT_COLUMNS = [
     "id_payment", "id_review",
 ]
 
-BILLED_COLUMNS = [
-    "id_trx", "date_in", "date_out", "drug_qty", "admin_price", "cogs", "Durasi_Rawat",
-    "hospital_care", "infusion_cost", "room_type", "room_price", "food_price", "doctor_type",
-    "doctor_price", "surgery_type", "surgery_price", "lab_name", "lab_price", "drug_brand",
-    "drug_type", "drug_price", "branch_name", "patient_name", "gender", "age", "payment_name",
-    "review_name", "revenue", "profit",
-]
+# The billed visit table: its columns in order, with their types.
+BILLED_SCHEMA = T.StructType([T.StructField(name, dtype) for name, dtype in {
+    "id_trx": T.LongType(), "date_in": T.DateType(), "date_out": T.DateType(),
+    "drug_qty": T.IntegerType(), "admin_price": MONEY, "cogs": MONEY,
+    "Durasi_Rawat": T.IntegerType(), "hospital_care": T.StringType(), "infusion_cost": MONEY,
+    "room_type": T.StringType(), "room_price": MONEY, "food_price": MONEY,
+    "doctor_type": T.StringType(), "doctor_price": MONEY, "surgery_type": T.StringType(),
+    "surgery_price": MONEY, "lab_name": T.StringType(), "lab_price": MONEY,
+    "drug_brand": T.StringType(), "drug_type": T.StringType(), "drug_price": MONEY,
+    "branch_name": T.StringType(), "patient_name": T.StringType(), "gender": T.StringType(),
+    "age": T.IntegerType(), "payment_name": T.StringType(), "review_name": T.StringType(),
+    "revenue": MONEY, "profit": MONEY,
+}.items()])
+BILLED_COLUMNS = BILLED_SCHEMA.names
+PATIENT_COLUMNS = ("patient_name", "gender", "age")
 
 # Prices that are zero when missing, and the quantity.
 ZERO_FILLED = ["room_price", "food_price", "doctor_price", "surgery_price", "lab_price",
@@ -62,13 +71,14 @@ def inline_dimensions(dims: dict[str, DataFrame]) -> dict[str, list[dict]]:
     return collect_small_tables(wanted)
 
 
-def normalize_visits(visits: DataFrame, dims: dict[str, DataFrame], patients: DataFrame,
+def normalize_visits(visits: DataFrame, dims: dict[str, DataFrame], patients: DataFrame | None,
                      small: dict[str, bool] | None = None,
-                     inline: dict[str, list[dict]] | None = None) -> DataFrame:
+                     inline: dict[str, list[dict]] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Current visits to the fact table: labels become lookup keys (as text).
 
     An unmatched label stays as raw text; the patient becomes the lowest id of
-    its name and gender. Age, food and the typed drug class are dropped.
+    its name and gender, or NULL when no patient table is given. Age, food and
+    the typed drug class are dropped; columns in ``keep`` are carried along.
     Dimensions in ``inline`` become literal map lookups inside one projection;
     others are joined, broadcast when ``small`` says their size was checked.
     """
@@ -83,11 +93,14 @@ def normalize_visits(visits: DataFrame, dims: dict[str, DataFrame], patients: Da
     for lk in joined:
         df = lookup_encode(df, lk.visit_column, dims[lk.table], lk.label, lk.key, lk.fact_column,
                            small=small[lk.table])
-    df = encode_patients(df, patients, "id_patient")
+    if patients is None:
+        df = df.withColumn("id_patient", F.lit(None).cast(T.StringType()))
+    else:
+        df = encode_patients(df, patients, "id_patient")
     return df.select(
         F.col("id").alias("id_trx"), "date_in", "date_out", "id_branch", "id_patient",
         "id_hospital_care", "id_room", "id_doctor", "id_surgery", "id_lab", "id_drug",
-        "drug_qty", F.col("admin").alias("admin_price"), "cogs", "id_payment", "id_review",
+        "drug_qty", F.col("admin").alias("admin_price"), "cogs", "id_payment", "id_review", *keep,
     )
 
 
@@ -156,14 +169,16 @@ def _looked_up(fact_key: str, rows: list[dict], key: str, columns: list[str],
     return {c: found.getField(c) for c in columns}
 
 
-def bill_visits(fact: DataFrame, dims: dict[str, DataFrame], patients: DataFrame,
+def bill_visits(fact: DataFrame, dims: dict[str, DataFrame], patients: DataFrame | None,
                 small: dict[str, bool] | None = None,
-                inline: dict[str, list[dict]] | None = None) -> DataFrame:
+                inline: dict[str, list[dict]] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned fact table joined to every lookup, with stay length, revenue and profit.
 
     The drug price hangs off the brand's type (a snowflake hop). Small
     dimensions are inlined as literal maps, so the star join is one projection;
-    the patient table, which grows with the data, is a shuffle join.
+    the patient table, which grows with the data, is a shuffle join. Without one,
+    the fact table must bring ``patient_name``, ``gender`` and ``age`` itself.
+    Columns in ``keep`` are carried along.
     """
     inline = inline_dimensions(dims) if inline is None else inline
     tariffs = clean_tariffs(dims)
@@ -178,9 +193,7 @@ def bill_visits(fact: DataFrame, dims: dict[str, DataFrame], patients: DataFrame
         for fact_key, table, key, columns in BILLING_LOOKUPS:
             lookups.update(_looked_up(fact_key, inline[f"clean:{table}"], key, columns, types))
         df = fact.withColumn("Durasi_Rawat", stay_days("date_in", "date_out")).withColumns(lookups)
-        df = _attach(df, patients, "id_patient", "patient_id", ["patient_name", "gender", "age"],
-                     small=False)
-        return _priced(df)
+        return _priced(_with_patient(df, patients), keep)
     small = broadcastable(dims) if small is None else small
     drugs = tariffs["drug_brands"].join(
         maybe_broadcast(tariffs["drug_type_tariffs"].dropDuplicates(["drug_type_id"]),
@@ -203,16 +216,21 @@ def bill_visits(fact: DataFrame, dims: dict[str, DataFrame], patients: DataFrame
                  both_drugs)
     df = _attach(df, tariffs["branches"], "id_branch", "branch_id", ["branch_name"],
                  small["branches"])
-    df = _attach(df, patients, "id_patient", "patient_id", ["patient_name", "gender", "age"],
-                 small=False)
+    df = _with_patient(df, patients)
     df = _attach(df, tariffs["payment_methods"], "id_payment", "payment_id", ["payment_name"],
                  small["payment_methods"])
     df = _attach(df, tariffs["review_labels"], "id_review", "review_id", ["review_name"],
                  small["review_labels"])
-    return _priced(df)
+    return _priced(df, keep)
+
+
+def _with_patient(df: DataFrame, patients: DataFrame | None) -> DataFrame:
+    if patients is None:
+        return df
+    return _attach(df, patients, "id_patient", "patient_id", ["patient_name", "gender", "age"], small=False)
 
 
-def _priced(df: DataFrame) -> DataFrame:
+def _priced(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Zero-fills prices and quantity, then adds revenue and profit."""
     zero_money = F.lit(0).cast(MONEY)
     fills = {c: F.coalesce(F.col(c), zero_money) for c in ZERO_FILLED if c != "drug_qty"}
@@ -220,4 +238,35 @@ def _priced(df: DataFrame) -> DataFrame:
     df = df.withColumns(fills)
     df = df.withColumn("revenue", visit_revenue())
     df = df.withColumn("profit", (F.col("revenue") - F.col("cogs")).try_cast(MONEY))
-    return df.select(*BILLED_COLUMNS)
+    return df.select(*BILLED_COLUMNS, *keep)
+
+
+def bill_without_patients(visits: DataFrame, dims: dict[str, DataFrame],
+                          inline: dict[str, list[dict]] | None = None,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Visits (or any invoice versions) billed without looking up their patient.
+
+    One projection and no shuffle, for reports on money, beds and dates. The
+    patient columns are NULL; columns in ``keep`` are carried along.
+    """
+    fact = cleaning.clean_fact(normalize_visits(visits, dims, None, inline=inline, keep=keep))
+    nobody = {c: F.lit(None).cast(BILLED_SCHEMA[c].dataType) for c in PATIENT_COLUMNS}
+    return bill_visits(fact.withColumns(nobody), dims, None, inline=inline, keep=keep)
+
+
+def bill_current_visits(visits: DataFrame, dims: dict[str, DataFrame],
+                        inline: dict[str, list[dict]] | None = None) -> DataFrame:
+    """Current visits billed with the patient that the patient table would give them.
+
+    That patient is the first record of the visit's name and gender, so one join
+    on both finds it and no surrogate ids are needed. The one exception is a
+    visit without a gender whose name reads as a number: it means the patient of
+    that id, and only if there is one is the patient table built.
+    """
+    by_id = visits.filter(F.col("gender").isNull() & to_whole("name", T.LongType()).isNotNull())
+    if not by_id.isEmpty():
+        patients = patient_dimension(visits)
+        fact = cleaning.clean_fact(normalize_visits(visits, dims, patients, inline=inline))
+        return bill_visits(fact, dims, patients, inline=inline)
+    fact = normalize_visits(with_first_record(visits), dims, None, inline=inline, keep=PATIENT_COLUMNS)
+    return bill_visits(cleaning.clean_fact(fact), dims, None, inline=inline)

@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 
 from carepulse import settings
 from carepulse.operators import kpis
-from carepulse.plans.refresh import Stages, billed_visits
+from carepulse.plans.refresh import Stages, billed_visits, stored_once
 from carepulse.sources import catalog, csv_files, tables
 
+MONTHLY_KPI_TABLE = "monthly_kpis"
 KPI_STORE_TABLE = "branch_month_kpis"
 KPI_EXPORT_DIR = "exports/branch_month_features_csv"
 KPI_EXPORT_COLUMNS = ["jumlah_pasien", "avg_review", "total_revenue", "total_profit"]
@@ -40,8 +41,9 @@ def approx_monthly_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scored branch-months as a lazy plan over freshly computed KPIs."""
-    return kpis.performance_index(monthly_kpis(spark, tables_dir))
+    """The scored branch-months, over KPIs that are stored once per export."""
+    stored = stored_once(spark, tables_dir, MONTHLY_KPI_TABLE, lambda: monthly_kpis(spark, tables_dir))
+    return kpis.performance_index(stored)
 
 
 def performance_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ written table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carepulse.operators import billing, cleaning, patients, versions
 from carepulse.operators.lookups import broadcastable
@@ -21,6 +21,7 @@ from carepulse.sources import catalog, csv_files, tables
 from carepulse.sources.tables import FEED_COLUMNS
 
 VISITS_TABLE = "visits"
+CURRENT_TABLE = "current_visits"
 VISIT_QUARANTINE_TABLE = "visit_quarantine"
 PATIENT_TABLE = "patients"
 FACT_TABLE = "visits_fact"
@@ -31,6 +32,14 @@ SLICE_LOG_TABLE = "visits_billed_slices"
 OPEN_STAY_SLICE = "open"
 
 
+def stored_once(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` of this export, built and written by the first job that needs it."""
+    table = f"{name}_{input_fingerprint(spark, tables_dir)}"
+    if catalog.table_exists(spark, table):
+        return catalog.read_table(spark, table)
+    return catalog.write_table(build(), table)
+
+
 @dataclass
 class Stages:
     """The lazily built stages of one rebuild, sharing their inputs."""
@@ -69,10 +78,10 @@ class Stages:
 
     @property
     def visits(self) -> DataFrame:
-        """Current visits, checkpointed once: patients, fact and billing all start from them."""
+        """Current visits, stored once per export: every job of that export starts from them."""
         if self._visits is None:
-            settings.checkpoint_dir(self.spark)
-            self._visits = versions.current_versions(self.feed).checkpoint(eager=True)
+            self._visits = stored_once(self.spark, self.tables_dir, CURRENT_TABLE,
+                                       lambda: versions.current_versions(self.feed))
         return self._visits
 
     @property
@@ -89,8 +98,7 @@ class Stages:
         return cleaning.clean_fact(self.fact())
 
     def billed(self) -> DataFrame:
-        return billing.bill_visits(self.clean_fact(), self.dims, self.patients,
-                                   inline=self.inline)
+        return billing.bill_current_visits(self.visits, self.dims, self.inline)
 
 
 def current_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,34 +168,6 @@ def refresh_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
                                columns=billing.BILLED_COLUMNS)
 
 
-def billed_schema(spark: SparkSession) -> T.StructType:
-    """The 29 typed columns of the billed visit table."""
-    fields = {f.name: f for f in billed_visits_schema_source(spark).fields}
-    return T.StructType([fields[c] for c in billing.BILLED_COLUMNS])
-
-
-def billed_visits_schema_source(spark: SparkSession) -> T.StructType:
-    return T.StructType([
-        T.StructField(name, dtype) for name, dtype in BILLED_TYPES.items()
-    ])
-
-
-MONEY_TYPE = T.DecimalType(19, 2)
-# Types of the billed visit table, in column order.
-BILLED_TYPES = {
-    "id_trx": T.LongType(), "date_in": T.DateType(), "date_out": T.DateType(),
-    "drug_qty": T.IntegerType(), "admin_price": MONEY_TYPE, "cogs": MONEY_TYPE,
-    "Durasi_Rawat": T.IntegerType(), "hospital_care": T.StringType(), "infusion_cost": MONEY_TYPE,
-    "room_type": T.StringType(), "room_price": MONEY_TYPE, "food_price": MONEY_TYPE,
-    "doctor_type": T.StringType(), "doctor_price": MONEY_TYPE, "surgery_type": T.StringType(),
-    "surgery_price": MONEY_TYPE, "lab_name": T.StringType(), "lab_price": MONEY_TYPE,
-    "drug_brand": T.StringType(), "drug_type": T.StringType(), "drug_price": MONEY_TYPE,
-    "branch_name": T.StringType(), "patient_name": T.StringType(), "gender": T.StringType(),
-    "age": T.IntegerType(), "payment_name": T.StringType(), "review_name": T.StringType(),
-    "revenue": MONEY_TYPE, "profit": MONEY_TYPE,
-}
-
-
 def export_path(spark: SparkSession) -> str:
     return f"{settings.output_dir(spark)}/{WIDE_EXPORT_DIR}"
 
@@ -196,7 +176,7 @@ def export_wide_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the billed visit table as a headed CSV folder and returns it read back."""
     path = export_path(spark)
     csv_files.write_csv(billed_visits(spark, tables_dir), path, billing.BILLED_COLUMNS)
-    return csv_files.read_csv(spark, path, billed_schema(spark))
+    return csv_files.read_csv(spark, path, billing.BILLED_SCHEMA)
 
 
 def csv_read_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
