@@ -31,7 +31,7 @@ def kpi_input(billed: DataFrame, review_scale: dict[str, int] | None = None) ->
     )
 
 
-def _money_sum(column: str) -> F.Column:
+def _money_sum(column: str | F.Column) -> F.Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast(KPI_SUM)
 
 
@@ -119,3 +119,18 @@ def performance_index(kpis: DataFrame, weights: dict[str, float] | None = None)
     return scaled.withColumn("score", score).select(
         *kpis.columns, "norm_jumlah_pasien", "norm_total_profit", "norm_avg_review", "score"
     )
+
+
+def revenue_by_charge(billed: DataFrame) -> DataFrame:
+    """What each branch-month's revenue was charged for, one row per kind of charge."""
+    days, known = F.col("Durasi_Rawat"), F.col("revenue").isNotNull()
+    charges = {
+        "infusion": days * F.col("infusion_cost"), "room": days * F.col("room_price"),
+        "food": days * F.col("food_price"), "doctor": days * F.col("doctor_price"),
+        "surgery": F.col("surgery_price"), "lab": F.col("lab_price"),
+        "drug": F.col("drug_price") * F.col("drug_qty"), "admin": F.col("admin_price"),
+    }
+    months = (billed.filter(F.col("date_out").isNotNull() & F.col("branch_name").isNotNull())
+              .groupBy("branch_name", F.month("date_out").alias("month"), F.year("date_out").alias("year"))
+              .agg(*[_money_sum(F.when(known, amount)).alias(name) for name, amount in charges.items()]))
+    return months.unpivot(KPI_KEYS, list(charges), "charge", "amount")

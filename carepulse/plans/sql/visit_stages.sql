@@ -1,6 +1,6 @@
 -- Reference SQL (DuckDB) for the nightly rebuild, stage by stage.
 -- Tables are registered as views under their own names.
-WITH
+WITH RECURSIVE
 feed_latest AS (
     SELECT id, max(recorded_at) AS latest FROM hospital_visits GROUP BY id
 ),
