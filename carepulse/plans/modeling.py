@@ -9,9 +9,6 @@ passes a fit needs start from stored rows.
 
 from __future__ import annotations
 
-import itertools
-import random
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     BucketedRandomProjectionLSH,
@@ -22,8 +19,6 @@ from pyspark.ml.feature import (
     VectorSlicer,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -249,6 +244,14 @@ def _winsorized_train(train: DataFrame, dims: int) -> DataFrame:
     return capped.withColumn("features", F.array(*[F.col(c) for c in cols])).drop(*cols)
 
 
+def capped_index_features(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Feature rows of the given columns with their split; only the training rows are capped."""
+    places = F.array(*[F.col("features")[feat.SCALED_COLUMNS.index(c)] for c in columns])
+    data = _split_features(spark, tables_dir).withColumn("features", places)
+    train = _winsorized_train(data.filter(F.col("split") == "train"), len(columns))
+    return train.unionByName(data.filter(F.col("split") != "train")).checkpoint()
+
+
 def _fit_predict(name: str, train: DataFrame, test: DataFrame, group_col: str | None = None) -> DataFrame:
     """Predictions of model ``name`` fitted on ``train``, for ``test`` rows.
 
@@ -359,82 +362,6 @@ def booster_holdout_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holdout(spark, tables_dir, list(regression.BOOSTERS))
 
 
-# The boosting grid: trees, learning rate, depth, rows per leaf and row sampling.
-BOOSTING_GRID = {
-    "trees": [100, 200, 300],
-    "learning_rate": [0.01, 0.05, 0.1],
-    "depth": [3, 4, 5],
-    "min_leaf": [1, 2, 4],
-    "subsample": [0.8, 0.9, 1.0],
-}
-
-
-def _tune(spark: SparkSession, tables_dir: str, settings_list: list[dict], k: int = 5,
-          parallelism: int = 4) -> DataFrame:
-    data = _split_features(spark, tables_dir)
-    train = splits.contiguous_folds(data.filter(F.col("split") == "train"), KPI_KEYS, k)
-    train = as_vectors(train).checkpoint(eager=True)
-    test = as_vectors(data.filter(F.col("split") == "test"))
-    gbt = regression.boosted_regression("gbr", "label")
-    grid = []
-    for s in settings_list:
-        grid.append({gbt.maxIter: s["trees"], gbt.stepSize: s["learning_rate"] / 2.0,
-                     gbt.maxDepth: s["depth"], gbt.minInstancesPerNode: s["min_leaf"],
-                     gbt.subsamplingRate: s["subsample"]})
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae")
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=k, parallelism=parallelism, seed=42)
-    fitted = cv.fit(train)
-    best = settings_list[int(min(range(len(fitted.avgMetrics)), key=lambda i: fitted.avgMetrics[i]))]
-    rows = []
-    for split_name, part in (("train", train), ("test", test)):
-        m = regression.regression_metrics(fitted.bestModel.transform(part), "label", "prediction").first()
-        rows.append((split_name, m["mse"], m["rmse"], m["mae"], m["r2"], best["trees"],
-                     best["learning_rate"], best["depth"], best["min_leaf"], best["subsample"]))
-    return spark.createDataFrame(rows, "split string, mse double, rmse double, mae double, r2 double, "
-                                       "trees int, learning_rate double, depth int, min_leaf int, "
-                                       "subsample double")
-
-
-# A compact grid over the same five settings, for routine runs; the full grid
-# above fits 1,215 boosted models.
-COMPACT_BOOSTING_GRID = {
-    "trees": [20, 40],
-    "learning_rate": [0.1, 0.2],
-    "depth": [3],
-    "min_leaf": [1],
-    "subsample": [1.0],
-}
-
-
-def tune_boosting_compact_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``tune_boosting_grid`` over the compact grid."""
-    return tune_boosting_grid(spark, tables_dir, COMPACT_BOOSTING_GRID)
-
-
-def tune_boosting_compact_random(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``tune_boosting_random``: three settings drawn from the compact grid."""
-    return tune_boosting_random(spark, tables_dir, n=3, grid=COMPACT_BOOSTING_GRID)
-
-
-def grid_settings(grid: dict = BOOSTING_GRID) -> list[dict]:
-    keys = list(grid)
-    return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
-
-
-def tune_boosting_grid(spark: SparkSession, tables_dir: str, grid: dict | None = None) -> DataFrame:
-    """Every setting of the grid, ranked by cross-validated MAE; the best is refitted."""
-    return _tune(spark, tables_dir, grid_settings(grid or BOOSTING_GRID))
-
-
-def tune_boosting_random(spark: SparkSession, tables_dir: str, n: int = 100, seed: int = 0,
-                         grid: dict | None = None) -> DataFrame:
-    """``n`` settings drawn from the grid without replacement, ranked by cross-validated MAE."""
-    options = grid_settings(grid or BOOSTING_GRID)
-    chosen = random.Random(seed).sample(options, min(n, len(options)))
-    return _tune(spark, tables_dir, chosen)
-
-
 # ---------------------------------------------------------------- index model
 
 def fit_index_model(train: DataFrame, label: str = "score") -> PipelineModel:
