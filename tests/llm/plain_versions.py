@@ -1,8 +1,10 @@
 """Slow, plain versions of the corpus operators, to compare results with."""
 
 import hashlib
+import math
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 
@@ -132,3 +134,26 @@ def conversation_digests(turns):
 
 def text_crc32(text):
     return zlib.crc32((text or "").encode())
+
+
+def ranked_documents(documents, items, best=10):
+    """``item, rank, id, score`` of the best documents, every document scored for every item."""
+    counts = [(i, Counter(alphanumeric_words(text))) for i, text in documents]
+    filled = sum(bool(found) for _, found in counts)
+    total = sum(sum(found.values()) for _, found in counts)
+    holders = Counter(term for _, found in counts for term in found)
+    rows = []
+    for item, text in items:
+        scored = []
+        for i, found in counts:
+            norm = 100 - 90 + (90 * sum(found.values()) * filled) // max(total, 1)
+            score = sum(
+                math.floor(1000 * math.log((2 * filled + 2) / (2 * holders[term] + 1)))
+                * ((1000000000 * found[term]) // (1000 * found[term] + 8 * norm))
+                for term in set(alphanumeric_words(text))
+                if term in found
+            )
+            if score > 0:
+                scored.append((-score, i))
+        rows += [(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scored)[:best], 1)]
+    return rows
