@@ -106,6 +106,16 @@ class MixedContexts:
     weights: np.ndarray
     calibration: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Compressed tables: those of a small corpus are mostly empty."""
+        return self.__dict__ | {"seen": pa.compress(self.seen.tobytes(), "zstd", asbytes=True)}
+
+    def __setstate__(self, state: dict) -> None:
+        shape = 2, int(_TABLE_STARTS[-1])
+        size = 2 * shape[0] * shape[1]
+        seen = pa.decompress(state["seen"], decompressed_size=size, codec="zstd", asbytes=True)
+        self.__dict__.update(state | {"seen": np.frombuffer(seen, dtype=np.uint16).reshape(shape)})
+
     def mixed(self, sights: np.ndarray, place: int, spare: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Predictors' inputs, gates and mixed logits that the bit at ``place`` is 1.
 
@@ -273,6 +283,7 @@ def _learn_weights(sights: DataFrame, start: MixedContexts) -> np.ndarray:
     weights = start.weights.copy()
     for row in learnt.groupBy("gate", "input").agg(mean.alias("weight")).collect():
         weights[row["gate"], row["input"]] = row["weight"]
+    shared.destroy()
     return weights
 
 
@@ -301,6 +312,7 @@ def _calibrate(sights: DataFrame, model: MixedContexts) -> np.ndarray:
     for row in measured.groupBy("step").agg(F.sum("total").alias("total"), F.sum("ones").alias("ones")).collect():
         prior = calibration[row["step"]]
         calibration[row["step"]] = (row["ones"] + 8 * prior) / (row["total"] + 8)
+    shared.destroy()
     return calibration
 
 
