@@ -45,7 +45,7 @@ _FOLDED_TOGETHER = 1 << 16
 _LEARNT_TOGETHER = 1 << 10
 _STEPS = 24
 _TRUST_LEVELS = 10
-_MEMO_BITS = 20
+_MEMO_BITS = 22
 _U = np.uint64
 
 
@@ -224,11 +224,16 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slot_counts(sights: DataFrame) -> np.ndarray:
-    """How often 0 and 1 followed in every slot, in proportion where a count passes 16 bits."""
+    """How often 0 and 1 followed in every slot, in proportion where a count passes 16 bits.
+
+    Sights are dealt by the two bytes before the seen one. All that share a context then
+    meet in one task, but for the shortest contexts, and slots hardly repeat between tasks.
+    """
     most = np.iinfo(np.uint16).max
     scale = F.greatest(F.lit(1.0), F.greatest("zeros", "ones") / most)
     counts = (
-        sights.mapInArrow(_fold, "slot int, zeros long, ones long")
+        sights.repartition(F.expr("shiftright(key, 8) & 65535"))
+        .mapInArrow(_fold, "slot int, zeros long, ones long")
         .groupBy("slot")
         .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
         .select("slot", *(F.round(F.col(name) / scale).cast("int").alias(name) for name in ("zeros", "ones")))
