@@ -41,7 +41,7 @@ _END = 0xFF
 _SEPARATOR = textbytes.separators("visible")
 _END_OF_TEXT = -1
 _COUNTED_TOGETHER = 1 << 22
-_FOLDED_TOGETHER = 1 << 16
+_BLOCK_SLOTS = 1 << 16
 _LEARNT_TOGETHER = 1 << 10
 _STEPS = 24
 _TRUST_LEVELS = 10
@@ -214,36 +214,38 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = _bit(sights, place).astype(np.int64)
             for slots in _slots(sights, place):
                 np.add.at(seen, (bits, slots), counts)
-    slots = np.flatnonzero(seen.any(axis=0))
-    for low in range(0, len(slots), _FOLDED_TOGETHER):
-        part = slots[low : low + _FOLDED_TOGETHER]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part.astype(np.int32)), pa.array(seen[0, part]), pa.array(seen[1, part])],
-            names=["slot", "zeros", "ones"],
-        )
+    for start in range(0, seen.shape[1], _BLOCK_SLOTS):
+        block = seen[:, start : start + _BLOCK_SLOTS]
+        if block.any():
+            packed = pa.compress(block.tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_pydict({"start": pa.array([start]), "seen": [packed]})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum blocks of slots with the same start; counts past 16 bits shrink in proportion."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for start, packed in zip(*(column.to_pylist() for column in batch.columns)):
+            slots = min(_BLOCK_SLOTS, int(_TABLE_STARTS[-1]) - start)
+            block = pa.decompress(packed, decompressed_size=16 * slots, codec="zstd", asbytes=True)
+            sums[start] = sums.get(start, 0) + np.frombuffer(block, dtype=np.int64).reshape(2, slots)
+    for start, block in sums.items():
+        scale = np.maximum(1, block.max(axis=0) / np.iinfo(np.uint16).max)
+        seen = np.rint(block / scale).astype(np.uint16)
+        yield pa.RecordBatch.from_pydict({"start": pa.array([start]), "seen": [seen.tobytes()]})
 
 
 def _slot_counts(sights: DataFrame) -> np.ndarray:
-    """How often 0 and 1 followed in every slot, in proportion where a count passes 16 bits.
+    """How often 0 and 1 followed in every slot.
 
-    Sights are dealt by the two bytes before the seen one. All that share a context then
-    meet in one task, but for the shortest contexts, and slots hardly repeat between tasks.
+    Each task folds its sights into a whole table and sends it in compressed blocks.
     """
-    most = np.iinfo(np.uint16).max
-    scale = F.greatest(F.lit(1.0), F.greatest("zeros", "ones") / most)
-    counts = (
-        sights.repartition(F.expr("shiftright(key, 8) & 65535"))
-        .mapInArrow(_fold, "slot int, zeros long, ones long")
-        .groupBy("slot")
-        .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-        .select("slot", *(F.round(F.col(name) / scale).cast("int").alias(name) for name in ("zeros", "ones")))
-        .toArrow()
-    )
+    schema = "start long, seen binary"
+    blocks = sights.mapInArrow(_fold, schema).repartition("start").mapInArrow(_add_up, schema)
     seen = np.zeros((2, _TABLE_STARTS[-1]), dtype=np.uint16)
-    for batch in counts.to_batches():
-        slots = batch.column(0).to_numpy()
-        for bit in (0, 1):
-            seen[bit, slots] = batch.column(1 + bit).to_numpy()
+    for row in blocks.collect():
+        block = np.frombuffer(row["seen"], dtype=np.uint16).reshape(2, -1)
+        seen[:, row["start"] : row["start"] + block.shape[1]] = block
     return seen
 
 
@@ -415,11 +417,11 @@ def score_texts(documents: DataFrame, model: LanguageModel, key: str = "doc_id")
     rows = documents.select(F.col(key).alias("id"), "text").mapInArrow(_scorer(shared), schema).checkpoint()
     rows = rows.withColumn("row", F.monotonically_increasing_id())
 
-    rare = rows.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count(F.lit(1)).alias("times"))
     found = (
-        rare.join(model.words, "key")
+        rows.select("row", F.explode("rare").alias("key"))
+        .join(model.words, "key")
         .groupBy("row")
-        .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+        .agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     )
     ends = model.words.where(F.col("key") == _END_OF_TEXT).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     each = float(np.log10(model.tokens + model.distinct + 1))
