@@ -7,17 +7,20 @@ regression on them approximates the kernel machine. The objective
 
     1/2 |w|^2 + C sum_i max(0, |y_i - w.z_i - b| - epsilon)
 
-is minimised by full-batch subgradient steps; each step is one aggregation of
-the per-row subgradients, grouped by model so that several models (for
-example the folds of a cross-validation) train in the same pass. The averaged
-iterate is returned.
+is minimised by reweighted least squares: a row outside the tube counts with
+C / (its distance to the tube), a row inside not at all. Each step sums one small
+matrix per model over all rows, so several models (for example the folds of a
+cross-validation) train in the same pass. A step that would raise the objective is
+halved. Fitting ends once a step lowers no objective by more than a thousandth.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +58,21 @@ class FourierSVR:
     def __init__(self, w: np.ndarray, b: np.ndarray, weights: dict, intercepts: dict):
         self.w, self.b, self.weights, self.intercepts = w, b, weights, intercepts
 
+    def to_rows(self) -> tuple[list[tuple], str]:
+        """The fitted values as rows and their schema: the feature map, then each model."""
+        rows = [("map", at, [float(self.b[at])], [float(v) for v in w]) for at, w in enumerate(self.w)]
+        rows += [(f"model {g}", 0, [self.intercepts[g]], [float(v) for v in w]) for g, w in self.weights.items()]
+        return rows, "part string, place int, offset array<double>, weights array<double>"
+
+    @classmethod
+    def from_rows(cls, rows: list) -> FourierSVR:
+        """The model whose ``to_rows`` these are, in any order."""
+        mapped = sorted((r for r in rows if r["part"] == "map"), key=lambda r: r["place"])
+        models = {r["part"].removeprefix("model "): r for r in rows if r["part"] != "map"}
+        return cls(np.array([r["weights"] for r in mapped]), np.array([r["offset"][0] for r in mapped]),
+                   {g: np.array(r["weights"]) for g, r in models.items()},
+                   {g: r["offset"][0] for g, r in models.items()})
+
     def predict(self, df: DataFrame, features: str = "features", model: str | None = None,
                 group_col: str | None = None, output: str = "prediction") -> DataFrame:
         z = fourier_features(features, self.w, self.b)
@@ -73,21 +91,34 @@ class FourierSVR:
         return df.withColumn("_z", z).withColumn(output, pred).drop("_z")
 
 
-def _weights_frame(spark, weights: dict, intercepts: dict) -> DataFrame:
-    rows = [(g, [float(v) for v in weights[g]], float(intercepts[g])) for g in weights]
-    return spark.createDataFrame(rows, "_g string, _w array<double>, _b double")
+def _normal_sums(batches: Iterator[pa.RecordBatch], fits: dict, c: float,
+                 epsilon: float) -> Iterator[pa.RecordBatch]:
+    """Per model: the loss of its current fit, and the weighted sums that its next step solves."""
+    size = len(next(iter(fits.values()))) if fits else 0
+    sums = {g: np.zeros(1 + size * size + size) for g in fits}
+    for batch in batches:
+        groups = np.array(batch.column(0).to_pylist())
+        z = np.array(batch.column(1).to_pylist(), dtype=float)
+        y = batch.column(2).to_numpy()
+        for g in set(groups.tolist()):
+            rows = np.column_stack([z[groups == g], np.ones((groups == g).sum())])
+            error = y[groups == g] - rows @ fits[g]
+            beyond = np.maximum(np.abs(error) - epsilon, 0)
+            out = beyond > 0
+            weight = c / np.maximum(beyond[out], 1e-4)
+            target = y[groups == g][out] - np.sign(error[out]) * epsilon
+            weighted = rows[out] * weight[:, None]
+            sums[g] += np.concatenate(
+                [[c * beyond.sum()], (weighted.T @ rows[out]).ravel(), weighted.T @ target])
+    for g, values in sums.items():
+        yield pa.RecordBatch.from_pydict({"_g": [g] * len(values), "at": np.arange(len(values)), "value": values})
 
 
 def fit_svr(train: DataFrame, features: str = "features", label: str = "label",
             group_col: str | None = None, c: float = 1.0, epsilon: float = 0.1,
-            components: int = 32, iterations: int = 30, step: float = 0.5, seed: int = 42,
+            components: int = 64, tolerance: float = 1e-3, seed: int = 42,
             gamma: float | None = None) -> FourierSVR:
-    """Fits one model per value of ``group_col`` (or a single model) on the training rows.
-
-    The current weights travel as data (a small broadcast table keyed by model),
-    so every step runs the same compiled plan.
-    """
-    spark = train.sparkSession
+    """Fits one model per value of ``group_col`` (or a single model) on the training rows."""
     dims = train.select(F.size(features)).first()[0]
     gamma = default_gamma(train, features, dims) if gamma is None else gamma
     w_map, b_map = fourier_map(dims, components, gamma, seed)
@@ -95,29 +126,35 @@ def fit_svr(train: DataFrame, features: str = "features", label: str = "label",
     data = (train.select(group.alias("_g"), fourier_features(features, w_map, b_map).alias("_z"),
                          F.col(label).cast(T.DoubleType()).alias("_y"))
             .checkpoint(eager=True))
-    stats = {r["_g"]: (r["n"], r["m"]) for r in data.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_y").alias("m")).collect()}
-    weights = {g: np.zeros(components) for g in stats}
-    intercepts = {g: float(m) for g, (_n, m) in stats.items()}
-    avg_w = {g: np.zeros(components) for g in stats}
-    avg_b = {g: 0.0 for g in stats}
-    fitted = F.aggregate(F.zip_with("_z", "_w", lambda a, b: a * b), F.lit(0.0),
-                         lambda acc, x: acc + x) + F.col("_b")
-    resid = F.col("_y") - fitted
-    sign = F.when(resid > epsilon, 1.0).when(resid < -epsilon, -1.0).otherwise(0.0)
-    aggs = [F.sum(sign).alias("sb")] + [F.sum(sign * F.col("_z")[j]).alias(f"s{j}")
-                                        for j in range(components)]
-    for t in range(1, iterations + 1):
-        current = F.broadcast(_weights_frame(spark, weights, intercepts))
-        rows = data.join(current, "_g").groupBy("_g").agg(*aggs).collect()
-        rate = step / math.sqrt(t)
-        for r in rows:
-            g = r["_g"]
-            n = stats[g][0]
-            grad_w = weights[g] - c * np.array([r[f"s{j}"] for j in range(components)])
-            grad_b = -c * r["sb"]
-            weights[g] = weights[g] - rate * grad_w / n
-            intercepts[g] = intercepts[g] - rate * grad_b / n
-            avg_w[g] += (weights[g] - avg_w[g]) / t
-            avg_b[g] += (intercepts[g] - avg_b[g]) / t
-    return FourierSVR(w_map, b_map, avg_w, avg_b)
+    size = components + 1
+    start = {r["_g"]: r["m"] for r in data.groupBy("_g").agg(F.avg("_y").alias("m")).collect()}
+    tried = {g: np.append(np.zeros(components), m) for g, m in start.items()}
+    best: dict[str, tuple[float, np.ndarray, np.ndarray]] = {}
+    ridge = np.diag(np.append(np.ones(components), 1e-9))
+    open_models = set(tried)
+    while open_models:
+        fits = dict(tried)
+        rows = data.mapInArrow(lambda batches: _normal_sums(batches, fits, c, epsilon),
+                               "_g string, at long, value double")
+        sums = {g: np.zeros(1 + size * size + size) for g in tried}
+        for r in rows.groupBy("_g", "at").agg(F.sum("value").alias("value")).collect():
+            sums[r["_g"]][r["at"]] = r["value"]
+        for g in list(open_models):
+            objective = sums[g][0] + (tried[g][:-1] ** 2).sum() / 2
+            if g in best and objective > best[g][0] * (1 - tolerance):
+                _, kept, step = best[g]
+                step = step / 2
+                if objective <= best[g][0] or np.abs(step).max() <= tolerance * (1e-3 + np.abs(kept).max()):
+                    open_models.discard(g)
+                    tried[g] = tried[g] if objective <= best[g][0] else kept
+                    continue
+                best[g] = best[g][0], kept, step
+            else:
+                matrix = sums[g][1:1 + size * size].reshape(size, size) + ridge
+                step = np.linalg.solve(matrix, sums[g][1 + size * size:]) - tried[g]
+                if not matrix[-1, -1] > 1e-6:
+                    step = -tried[g] * np.append(np.ones(components), 0.0)
+                best[g] = objective, tried[g], step
+            tried[g] = best[g][1] + best[g][2]
+    return FourierSVR(w_map, b_map, {g: fit[:-1] for g, fit in tried.items()},
+                      {g: float(fit[-1]) for g, fit in tried.items()})

@@ -9,6 +9,8 @@ passes a fit needs start from stored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     BucketedRandomProjectionLSH,
@@ -18,7 +20,8 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSlicer,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,13 @@ from carepulse.operators import features as feat
 from carepulse.operators import profiling, regression, splits
 from carepulse.operators.kpis import KPI_KEYS
 from carepulse.operators.neighbours import knn_predict
+from carepulse.operators.regressors import (
+    NEIGHBOURS,
+    distinct_values,
+    fit_regressor,
+    load_regressor,
+    save_regressor,
+)
 from carepulse.operators.svr import fit_svr
 from carepulse.plans.index import scored_index
 from carepulse.plans.refresh import billed_visits
@@ -37,7 +47,8 @@ MODEL_ORDER = ["linear", "svr", "knn", "tree"]
 INDEX_MODEL_DIR = "models/index_model"
 FIRST_MODEL_DIR = "models/zscore_linear"
 METRICS_TABLE = "index_model_metrics"
-HOLDOUT_WINNER_DIR = "models/holdout_winner"
+HOLDOUT_WINNER = "models/holdout_winner"
+BOOSTER_WINNER = "models/booster_winner"
 TIE_KEYS = ["branch_name", "year", "month"]
 
 
@@ -172,15 +183,10 @@ def _split_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fm.checkpoint(eager=True)
 
 
-def _distinct_feature_values(df: DataFrame) -> int:
-    vals = df.select(F.posexplode("features").alias("i", "v"))
-    return vals.groupBy("i").agg(F.count_distinct("v").alias("n")).agg(F.max("n")).first()[0] or 1
-
-
 def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = _split_features(spark, tables_dir)
     train = as_vectors(data.filter(F.col("split") == "train"))
-    model = regression.tree_regression(_distinct_feature_values(data)).fit(train)
+    model = regression.tree_regression(distinct_values(data)).fit(train)
     return model.transform(as_vectors(data)).select(*KPI_KEYS, "split", "prediction")
 
 
@@ -215,8 +221,12 @@ def svr_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_knn_lsh(spark: SparkSession, tables_dir: str, bucket_length: float = 1.0,
                    threshold: float = 1.5) -> DataFrame:
-    """Mean score of up to five nearest other branch-months found by random-projection hashing."""
-    rows = as_vectors(_standardised_index(labelled(spark, tables_dir)).select(*KPI_KEYS, "features", "score"))
+    """Mean score of the five nearest other branch-months found by random-projection hashing.
+
+    A branch-month with fewer than five others within ``threshold`` is searched exactly.
+    """
+    plain = _standardised_index(labelled(spark, tables_dir)).select(*KPI_KEYS, "features", "score").checkpoint()
+    rows = as_vectors(plain)
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
                                       bucketLength=bucket_length, numHashTables=4, seed=42)
     model = lsh.fit(rows)
@@ -231,9 +241,13 @@ def approx_knn_lsh(spark: SparkSession, tables_dir: str, bucket_length: float =
         same = cond if same is None else same & cond
     pairs = pairs.filter(~same)
     w = Window.partitionBy(*KPI_KEYS).orderBy("dist", *[f"n_{k}" for k in TIE_KEYS])
-    nearest = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 5)
-    pred = nearest.groupBy(*KPI_KEYS).agg(F.avg("n_score").alias("prediction"))
-    return rows.select(*KPI_KEYS).join(pred, KPI_KEYS, "left")
+    nearest = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= NEIGHBOURS)
+    found = (nearest.groupBy(*KPI_KEYS).agg(F.avg("n_score").alias("prediction"), F.count("*").alias("_n"))
+             .filter(F.col("_n") == NEIGHBOURS).drop("_n").checkpoint())
+    remote = plain.join(found.select(*KPI_KEYS), KPI_KEYS, "left_anti")
+    exact = knn_predict(plain, remote, KPI_KEYS, label="score", k=NEIGHBOURS, tie_columns=TIE_KEYS,
+                        exclude_self=True)
+    return found.unionByName(exact)
 
 
 def _winsorized_train(train: DataFrame, dims: int) -> DataFrame:
@@ -252,45 +266,15 @@ def capped_index_features(spark: SparkSession, tables_dir: str, columns: list[st
     return train.unionByName(data.filter(F.col("split") != "train")).checkpoint()
 
 
-def _fit_predict(name: str, train: DataFrame, test: DataFrame, group_col: str | None = None) -> DataFrame:
-    """Predictions of model ``name`` fitted on ``train``, for ``test`` rows.
-
-    With ``group_col`` one model is fitted per group value (a fold) and each
-    test row is predicted by the model of its own group.
-    """
-    groups = [None] if group_col is None else sorted(
-        r[0] for r in test.select(group_col).distinct().collect())
+def _fit_predict_folds(name: str, train: DataFrame, test: DataFrame, fold: str) -> DataFrame:
+    """Predictions for ``test`` rows, each by the model fitted on the ``train`` rows of its fold."""
     if name == "svr":
-        model = fit_svr(train, group_col=group_col)
-        return model.predict(test, model="all" if group_col is None else None, group_col=group_col)
-    if name == "knn":
-        parts = []
-        for g in groups:
-            tr = train if g is None else train.filter(F.col(group_col) == g)
-            te = test if g is None else test.filter(F.col(group_col) == g)
-            pred = knn_predict(tr, te, KPI_KEYS, "features", "label", k=5, tie_columns=TIE_KEYS)
-            parts.append(te.join(pred, KPI_KEYS))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return fit_svr(train, group_col=fold).predict(test, group_col=fold)
     parts = []
-    for g in groups:
-        tr = as_vectors(train if g is None else train.filter(F.col(group_col) == g))
-        te = as_vectors(test if g is None else test.filter(F.col(group_col) == g))
-        if name == "linear":
-            est = regression.linear_regression("label")
-        elif name == "tree":
-            est = regression.tree_regression(_distinct_feature_values(tr.select(
-                vector_to_array("features").alias("features"))), "label")
-        else:
-            est = regression.boosted_regression(name, "label")
-        parts.append(est.fit(tr).transform(te).withColumn(
-            "features", vector_to_array("features")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for f in sorted(r[0] for r in test.select(fold).distinct().collect()):
+        fitted = fit_regressor(name, train.filter(F.col(fold) == f), TIE_KEYS)
+        parts.append(fitted.predict(test.filter(F.col(fold) == f)).select("label", "prediction", fold))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def compare_models_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -306,7 +290,7 @@ def compare_models_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     fold_test = folded.withColumn("_fold", F.col("fold"))
     metrics = None
     for name in MODEL_ORDER:
-        pred = _fit_predict(name, fold_train, fold_test, group_col="_fold")
+        pred = _fit_predict_folds(name, fold_train, fold_test, "_fold")
         per_fold = regression.regression_metrics(pred, "label", "prediction", by=["_fold"])
         mean = per_fold.agg(*[F.avg(m).alias(m) for m in ("mse", "rmse", "mae", "r2")])
         mean = mean.select(F.lit(name).alias("model"), "mse", "rmse", "mae", "r2")
@@ -314,34 +298,35 @@ def compare_models_cv(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return metrics
 
 
-def _holdout(spark: SparkSession, tables_dir: str, models: list[str]) -> DataFrame:
+def _holdout(spark: SparkSession, tables_dir: str, models: list[str],
+             winner: str | None = None) -> DataFrame:
+    """Test metrics of each model; the fitted best one is kept under the name ``winner``."""
     data = _split_features(spark, tables_dir)
     dims = len(data.select("features").first()[0])
     train = _winsorized_train(data.filter(F.col("split") == "train"), dims).checkpoint(eager=True)
     test = data.filter(F.col("split") == "test")
-    rows = []
-    for pos, name in enumerate(models):
-        pred = _fit_predict(name, train, test)
-        m = regression.regression_metrics(pred, "label", "prediction").first()
-        rows.append((name, m["mse"], m["rmse"], m["mae"], m["r2"], pos))
-    best = min((r for r in rows if r[2] is not None), key=lambda r: (r[2], r[5]))[0]
-    out = [(n, mse, rmse, mae, r2, n == best) for n, mse, rmse, mae, r2, _p in rows]
+    rows, fitted = [], {}
+    for name in models:
+        fitted[name] = fit_regressor(name, train, TIE_KEYS)
+        m = regression.regression_metrics(fitted[name].predict(test), "label", "prediction").first()
+        rows.append((name, m["mse"], m["rmse"], m["mae"], m["r2"]))
+    best = min((r for r in rows if r[2] is not None), key=lambda r: r[2])[0]
+    if winner:
+        folder = save_regressor(fitted[best], best, model_path(spark, winner))
+        catalog.log_folders(spark, {winner: folder})
     return spark.createDataFrame(
-        out, "model string, mse double, rmse double, mae double, r2 double, best boolean")
+        [(*r, r[0] == best) for r in rows],
+        "model string, mse double, rmse double, mae double, r2 double, best boolean")
+
+
+def kept_winner(spark: SparkSession, winner: str = HOLDOUT_WINNER):
+    """The fitted regressor that the latest comparison of that name kept."""
+    return load_regressor(spark, catalog.newest_folders(spark, winner)[winner])
 
 
 def holdout_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-split metrics of the four regressors; the lowest RMSE is marked best and kept."""
-    result = _holdout(spark, tables_dir, MODEL_ORDER)
-    winner = result.filter("best").first()["model"]
-    if winner in ("linear", "tree"):
-        data = _split_features(spark, tables_dir)
-        dims = len(data.select("features").first()[0])
-        train = as_vectors(_winsorized_train(data.filter(F.col("split") == "train"), dims))
-        est = regression.linear_regression("label") if winner == "linear" else \
-            regression.tree_regression(_distinct_feature_values(data), "label")
-        est.fit(train).write().overwrite().save(model_path(spark, HOLDOUT_WINNER_DIR))
-    return result
+    return _holdout(spark, tables_dir, MODEL_ORDER, HOLDOUT_WINNER)
 
 
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,8 +343,8 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def booster_holdout_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-split metrics of the three boosting presets, the lowest RMSE marked best."""
-    return _holdout(spark, tables_dir, list(regression.BOOSTERS))
+    """Test-split metrics of the three boosting presets; the lowest RMSE is marked best and kept."""
+    return _holdout(spark, tables_dir, list(regression.BOOSTERS), BOOSTER_WINNER)
 
 
 # ---------------------------------------------------------------- index model
@@ -433,31 +418,31 @@ def score_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(prepared(kpis)).select(*KPI_KEYS, "prediction")
 
 
-def _first_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """A least-squares model on z-scored index features, fitted on the training split."""
-    rows = with_split(labelled(spark, tables_dir))
-    train = prepared(rows.filter(F.col("split") == "train"))
-    assembler = VectorAssembler(inputCols=feat.INDEX_FEATURES, outputCol="_raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True)
-    staged = Pipeline(stages=[assembler, scaler]).fit(train)
-    ols = regression.linear_regression("score", "features").fit(
-        staged.transform(train).withColumn("features", F.col("_scaled")))
-    ols.write().overwrite().save(model_path(spark, FIRST_MODEL_DIR))
-    return ols
+def _first_model(spark: SparkSession, tables_dir: str) -> LinearRegressionModel:
+    """A least-squares model on z-scores of the index features, fitted on the training split and saved."""
+    train = with_split(labelled(spark, tables_dir)).filter(F.col("split") == "train")
+    scaled = feat.standard_scale(feat.impute_mean(train, feat.INDEX_FEATURES), feat.INDEX_FEATURES)
+    fitted = regression.linear_regression("score", "features").fit(
+        _index_vector(scaled, [f"z_{c}" for c in feat.INDEX_FEATURES]))
+    fitted.write().overwrite().save(model_path(spark, FIRST_MODEL_DIR))
+    return fitted
 
 
 def score_visits_batch_minmax(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The upload page's scoring: visit-count KPIs min-max scaled within the batch, fed to
-    a model trained on z-scores (the mismatch is kept on purpose; see the README)."""
+    """The upload page's scoring: visit-count KPIs min-max scaled within the batch.
+
+    They are fed to a model trained on z-scores. The page has always mixed the two
+    scales, and its users compare scores with earlier ones, so the mismatch stays.
+    A branch-month that lacks a feature gets the batch's mean of it.
+    """
     from carepulse.operators.kpis import column_extents, minmax_scaled, monthly_kpis
 
     model = _first_model(spark, tables_dir)
     kpis = monthly_kpis(billed_visits(spark, tables_dir), count_visits=True)
     extents = column_extents(kpis, feat.INDEX_FEATURES)
     scaled = kpis.withColumns({c: minmax_scaled(c, extents[c]) for c in feat.INDEX_FEATURES})
-    vec = scaled.withColumn("features", array_to_vector(F.array(*[F.col(c) for c in feat.INDEX_FEATURES])))
-    vec = vec.dropna(subset=feat.INDEX_FEATURES)
-    return model.transform(vec).select(*KPI_KEYS, "prediction")
+    filled = feat.impute_mean(scaled, feat.INDEX_FEATURES)
+    return model.transform(_index_vector(filled)).select(*KPI_KEYS, "prediction")
 
 
 PHIK_INTERVAL = ["month", "year", "jumlah_pasien", "avg_review", "cogs", "total_revenue",

@@ -3,12 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from carepulse.operators import regression
+from carepulse.operators import features, regression, regressors
 from carepulse.operators.svr import fit_svr
 from carepulse.plans import index, modeling, profiling
 
@@ -73,10 +74,67 @@ def test_learners_beat_the_mean_on_a_known_signal(spark):
     train = spark.createDataFrame(_signal_rows(300, 1), schema)
     test = spark.createDataFrame(_signal_rows(100, 2), schema)
     variance = test.agg(F.var_pop("label")).first()[0]
-    svr = fit_svr(train, components=64, iterations=60)
+    svr = fit_svr(train)
     mse_svr = regression.regression_metrics(svr.predict(test, model="all"), "label").first()["mse"]
-    assert mse_svr < variance
+    assert mse_svr < 0.05 * variance
     for est in (regression.tree_regression(300), regression.boosted_regression("gbr")):
         model = est.fit(train.withColumn("features", array_to_vector("features")))
         pred = model.transform(test.withColumn("features", array_to_vector("features")))
         assert regression.regression_metrics(pred, "label").first()["mse"] < 0.5 * variance
+
+
+@pytest.mark.parametrize("name", ["linear", "svr", "knn", "tree", "gbr"])
+def test_saved_regressors_predict_as_before(spark, tmp_path, name):
+    schema = "key string, features array<double>, label double"
+    train, test = (spark.createDataFrame(_signal_rows(n, n), schema) for n in (120, 40))
+    fitted = regressors.fit_regressor(name, train, ["key"])
+    folder = regressors.save_regressor(fitted, name, str(tmp_path))
+    again = regressors.load_regressor(spark, folder)
+    before, after = ({r["key"]: r["prediction"] for r in m.predict(test).collect()} for m in (fitted, again))
+    assert len(before) == 40 and before == pytest.approx(after)
+
+
+def test_kernel_machine_reaches_the_least_objective(spark):
+    """No small change of the fitted weights lowers the objective by much."""
+    rows = _signal_rows(150, 4)
+    fitted = fit_svr(spark.createDataFrame(rows, "key string, features array<double>, label double"), components=8)
+    x, y = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    z = np.column_stack([math.sqrt(2 / 8) * np.cos(x @ fitted.w.T + fitted.b), np.ones(len(x))])
+
+    def objective(w):
+        return (w[:-1] ** 2).sum() / 2 + np.maximum(np.abs(y - z @ w) - 0.1, 0).sum()
+
+    best = np.append(fitted.weights["all"], fitted.intercepts["all"])
+    draw = np.random.default_rng(1)
+    for size in (0.5, 0.1, 0.02):
+        for _ in range(300):
+            assert objective(best + draw.normal(0, size, len(best))) > 0.98 * objective(best)
+
+
+def test_kept_winner_has_the_reported_error(spark, small_dir):
+    for job, name in ((modeling.holdout_compare, modeling.HOLDOUT_WINNER),
+                      (modeling.booster_holdout_compare, modeling.BOOSTER_WINNER)):
+        reported = job(spark, small_dir).filter("best").collect()
+        assert len(reported) == 1
+        test = modeling._split_features(spark, small_dir).filter("split = 'test'")
+        again = modeling.kept_winner(spark, name).predict(test)
+        assert regression.regression_metrics(again, "label").first()["rmse"] == pytest.approx(reported[0]["rmse"])
+
+
+def test_every_month_gets_a_prediction(spark, small_dir):
+    months = modeling.labelled(spark, small_dir).count()
+    near = modeling.approx_knn_lsh(spark, small_dir).collect()
+    assert len(near) == months and all(r["prediction"] is not None for r in near)
+    uploaded = modeling.score_visits_batch_minmax(spark, small_dir).collect()
+    assert len(uploaded) == index.monthly_visit_kpis(spark, small_dir).count()
+    assert all(r["prediction"] is not None for r in uploaded)
+
+
+def test_feature_steps_follow_their_formulas(spark):
+    rows = spark.createDataFrame([(1.0, None), (3.0, 4.0), (None, 8.0)], "a double, b double")
+    filled = features.impute_mean(rows, ["a", "b"]).collect()
+    assert [tuple(r) for r in filled] == [(1, 6), (3, 4), (2, 8)]
+    terms = rows.na.drop().select(features.degree_two_terms(["a", "b"]).alias("t")).first()["t"]
+    assert terms == [1, 3, 4, 9, 12, 16]
+    scaled = features.standard_scale(rows, ["a"]).collect()
+    assert [r["z_a"] for r in scaled] == [-1, 1, None]
