@@ -85,15 +85,17 @@ def _counted(language: str, held: list[np.ndarray]) -> pa.RecordBatch:
 def train(documents: DataFrame) -> LanguageFilters:
     """Learn from ``text`` and ``lang`` of about ``TRAINING_ROWS`` documents at most.
 
+    Every language has an equal share of them, so a rare one is learnt from all its texts.
+
     An n-gram belongs to a language if it makes up at least ``LEAST_RATE`` of its
     text and is there at least ``TYPICAL_SHARE`` times as frequent as in the language
     that uses it most. Rows with a null or empty text or language are left out.
     """
     rows = documents.where("lang IS NOT NULL AND text <> ''").select("lang", "text")
-    count = rows.count()
-    if count > TRAINING_ROWS:
-        spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-        rows = rows.where(spread < TRAINING_ROWS * 1_000_000 // count)
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    share = TRAINING_ROWS / max(sizes.count(), 1)
+    spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    rows = rows.join(F.broadcast(sizes), "lang").where(spread * F.col("rows") < share).drop("rows")
     counts = (
         rows.mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram")

@@ -51,7 +51,7 @@ def _cells(vectors: np.ndarray, radius: float) -> np.ndarray:
     cells = []
     for table in range(TABLES):
         axes = np.linalg.qr(draw.normal(size=(max(size, _LATTICE), _LATTICE)))[0][:size]
-        scale = np.sqrt(size / _LATTICE) / (radius * _CELL_WIDTH) if size > _LATTICE else 1 / radius
+        scale = np.sqrt(max(size, _LATTICE) / _LATTICE) / (radius * _CELL_WIDTH)
         points = vectors @ axes * scale
         for half in (0.0, 0.5):
             whole = (_nearest_even(points - half) * 2 + 2 * half).astype(np.int64).view(np.uint64)

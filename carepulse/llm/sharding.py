@@ -2,9 +2,10 @@
 
 A record's key is the hash of its text, then of its id. Keys drawn with a chance
 in proportion to record size give quantile boundaries, so ranges hold about equal
-bytes however uneven the records are. Equal texts stay in one range unless they
-alone would fill half a shard; then the range is subdivided by id. Ranges are measured exactly
-and dealt to shards largest first, each to the shard that holds least.
+bytes however uneven the records are. Equal texts stay in one range, and so in one
+shard, unless they alone hold more than a shard has room for; then the range is
+subdivided by id. Ranges are measured exactly and dealt to shards largest first, each
+to the shard that holds least.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 SHARDS = 8
 RANGES_PER_SHARD = 256
-ROWS_PER_RANGE = 1_000_000
+NUMBERED_TOGETHER = 1_000_000
 DRAWS_PER_RANGE = 16
 
 _UNIT = float(1 << 52)
@@ -31,14 +32,14 @@ def _boundaries(rows: DataFrame, ranges: int, shards: int, total: int) -> np.nda
     The expected number of keys drawn is at most ``ranges * DRAWS_PER_RANGE``.
     """
     chance = F.col("size") * (ranges * DRAWS_PER_RANGE / max(total, 1))
-    draw = F.shiftrightunsigned(F.xxhash64("text_key", "id_key", F.lit(7)), 12) / F.lit(_UNIT)
-    drawn = rows.where(draw < chance).select("text_key", "id_key", chance.alias("draws")).collect()
+    draw = F.shiftrightunsigned(F.xxhash64("__text_key", "__id_key", F.lit(7)), 12) / F.lit(_UNIT)
+    drawn = rows.where(draw < chance).select("__text_key", "__id_key", chance.alias("draws")).collect()
     lowest = np.iinfo(np.int64).min
     bounds: list[tuple[int, int]] = []
     by_text: dict[int, float] = defaultdict(float)
     for text_key, _, draws in drawn:
         by_text[text_key] += max(1.0, draws)
-    overfull = ranges * DRAWS_PER_RANGE / shards / 2
+    overfull = ranges * DRAWS_PER_RANGE / shards
     held = 0.0
     for text_key, id_key, draws in sorted(map(tuple, drawn)):
         if held >= DRAWS_PER_RANGE or held and draws >= DRAWS_PER_RANGE:
@@ -65,7 +66,7 @@ def _range_of(bounds: np.ndarray):
             high[here] = start + np.searchsorted(inside, ids[here], side="right")
         return pd.Series(high.astype(np.int32))
 
-    return find("text_key", "id_key")
+    return find("__text_key", "__id_key")
 
 
 def assign_shards(
@@ -81,31 +82,47 @@ def assign_shards(
     rows = documents.drop(*new).select(
         "*",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
-        F.xxhash64(key).alias("id_key"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("__text_key"),
+        F.xxhash64(key).alias("__id_key"),
     )
-    sizes = rows.select("size", "text_key", "id_key").checkpoint()
+    sizes = rows.select("size", "__text_key", "__id_key").checkpoint()
     count, total = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
-    ranges = max(shards * RANGES_PER_SHARD, count // ROWS_PER_RANGE)
+    ranges = max(shards * RANGES_PER_SHARD, count // NUMBERED_TOGETHER)
     number = _range_of(_boundaries(sizes, ranges, shards, total))
 
-    held = sizes.groupBy(number.alias("range")).agg(
+    # Very short texts can fill a range with any number of records: number those in parts.
+    ranged = sizes.select("size", "__id_key", number.alias("__range")).checkpoint()
+    crowds = ranged.groupBy("__range").agg(
+        F.ceil(F.count(F.lit(1)) / NUMBERED_TOGETHER).alias("__parts")
+    )
+    part = F.pmod("__id_key", "__parts").alias("__part")
+    held = ranged.join(crowds, "__range").groupBy("__range", "__parts", part).agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")
     )
-    largest_first = sorted(((r["bytes"], r["range"], r["rows"]) for r in held.collect()), reverse=True)
+    ranges_held: dict[int, list] = defaultdict(list)
+    for row in held.collect():
+        ranges_held[row["__range"]].append(row)
     loads = [(0, shard) for shard in range(shards)]
     placed, filled = [], [0] * shards
-    for size, index, n in largest_first:
+    size_of = {index: sum(row["bytes"] for row in rows_held) for index, rows_held in ranges_held.items()}
+    for index in sorted(size_of, key=lambda index: (-size_of[index], index)):
         load, shard = heapq.heappop(loads)
-        heapq.heappush(loads, (load + size, shard))
-        placed.append((index, shard, filled[shard]))
-        filled[shard] += n
-    places = documents.sparkSession.createDataFrame(placed, "range int, shard int, before long")
-    found = rows.withColumn("range", number).join(F.broadcast(places), "range")
+        heapq.heappush(loads, (load + size_of[index], shard))
+        for row in sorted(ranges_held[index], key=lambda row: row["__part"]):
+            placed.append((index, row["__parts"], row["__part"], shard, filled[shard]))
+            filled[shard] += row["rows"]
+    places = documents.sparkSession.createDataFrame(
+        placed, "__range int, __parts long, __part long, shard int, __before long"
+    )
+    parts = places.select("__range", "__parts").distinct()
+    found = rows.withColumn("__range", number).join(F.broadcast(parts), "__range")
+    found = found.withColumn("__part", part).join(
+        F.broadcast(places.drop("__parts")), ["__range", "__part"]
+    )
     if slots:
-        order = Window.partitionBy("range").orderBy("text_key", "id_key")
-        found = found.withColumn("slot", F.col("before") + F.row_number().over(order) - 1)
-    return found.drop("range", "before", "text_key", "id_key")
+        order = Window.partitionBy("__range", "__part").orderBy("__text_key", "__id_key")
+        found = found.withColumn("slot", F.col("__before") + F.row_number().over(order) - 1)
+    return found.drop("__range", "__parts", "__part", "__before", "__text_key", "__id_key")
 
 
 def shard_table(spark: SparkSession, tables: str) -> DataFrame:

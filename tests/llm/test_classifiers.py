@@ -58,3 +58,12 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found)
     nothing = language.train(spark.createDataFrame([], schema))
     assert {r["lang_pred"] for r in language.add_language(spark.createDataFrame(new, schema), nothing).collect()} == {"und"}
+
+
+def test_rare_language_is_learnt_from_all_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 60)
+    rows = [r for r in _language_rows(3000, 5) if r[2] != "cc" or r[0] % 60 == 0]
+    filters = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(filters.languages) == ["aa", "bb", "cc"]
+    new = spark.createDataFrame(list(_language_rows(150, 6)), "doc_id long, text string, lang string")
+    assert language.add_language(new, filters).where("lang = lang_pred").count() >= 145

@@ -126,3 +126,17 @@ def test_text_beside_the_main_container_stays_unless_the_host_repeats_it(spark):
     assert found[6] == ["Title 6", "Lead 6", "Summary", "short", "Last part 6"]
     assert found[7] == ["Our town paper", "Title 7", "Lead 7", "Summary", "short", "Last part 7"]
     assert found[8] == found[13] == ["Our town paper", "Title 8", "Lead 8", "Summary", long[0], "Last part 8"]
+
+
+def test_copies_stay_together_and_crowded_ranges_are_numbered_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "NUMBERED_TOGETHER", 300)
+    rows = [(k, f"text {k} " + "x" * 200, k) for k in range(4000)]
+    rows += [(k, "copy " * 45, k) for k in range(4000, 4350)] + [(k, None, k) for k in range(4350, 6500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, range int").repartition(6)
+    found = sharding.assign_shards(documents.withColumn("text_key", F.lit("kept")), slots=True).toPandas()
+    assert {"range", "text_key"} <= set(found.columns) and len(found) == len(rows)
+    assert found[found["text"].str.startswith("copy", na=False)]["shard"].nunique() == 1
+    for _, shard in found.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() < 1.03 * sizes.min()

@@ -1,5 +1,7 @@
+import math
 import random
 
+import numpy as np
 import pytest
 
 from carepulse.llm import lattice_dedup, shingle_join
@@ -80,3 +82,19 @@ def test_vector_groups_equal_comparison_of_all_pairs(spark):
     assert sum(r[1] for r in found.values()) >= 0.9 * sum(links for _, links, _ in plain)
     assert sum(found[i][2] == component for i, _, component in plain) >= 0.9 * len(plain)
     assert all(kept == (i == component) for i, _, component, kept in found.values())
+
+
+@pytest.mark.parametrize("size", [4, 8, 64])
+def test_borderline_links_are_found_at_every_length(spark, size):
+    draw = np.random.default_rng(size)
+    rows = []
+    for k in range(1500):
+        unit = draw.normal(size=size)
+        unit /= np.linalg.norm(unit)
+        aside = draw.normal(size=size)
+        aside -= (aside @ unit) * unit
+        aside /= np.linalg.norm(aside)
+        near = 0.9801 * unit + math.sqrt(1 - 0.9801**2) * aside
+        rows += [(2 * k, unit.tolist(), k), (2 * k + 1, near.tolist(), k)]
+    found = lattice_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label long"))
+    assert found.where("n_links = 1").count() >= 0.95 * len(rows)
