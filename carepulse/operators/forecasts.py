@@ -30,6 +30,8 @@ def smoothed(values: Column, share: float) -> Column:
 def forecast_next(series: DataFrame, keys: list[str], value: str, last_month: int) -> DataFrame:
     """Per series, the value expected in the month after ``last_month`` and past errors.
 
+    ``largest_excess`` is how far a tested month's value exceeded its forecast at most.
+
     ``series`` holds one row per ``keys`` and ``_month`` (a month number). Months
     without a value are skipped; a series without any is left out. The history of
     one series is one array, as long as the calendar at most.
@@ -45,19 +47,23 @@ def forecast_next(series: DataFrame, keys: list[str], value: str, last_month: in
                       & (p["month"] > F.element_at("_history", 1)["month"]))
     history = history.withColumn("_tested", tested)
 
+    def misses(share: float) -> Column:
+        return F.transform("_tested", lambda p: p["value"] - smoothed(before(p["month"]), share))
+
     def mean_error(share: float) -> Column:
-        errors = F.transform("_tested", lambda p: F.abs(p["value"] - smoothed(before(p["month"]), share)))
-        total = F.aggregate(errors, F.lit(0.0), lambda a, b: a + b)
+        total = F.aggregate(misses(share), F.lit(0.0), lambda a, b: a + F.abs(b))
         return F.when(F.size("_tested") > 0, total / F.size("_tested"))
 
     values = F.transform("_history", lambda p: p["value"])
     options = F.array(*[F.struct(mean_error(s).alias("error"), F.lit(i).alias("place"),
-                                 smoothed(values, s).alias("prediction")) for i, s in enumerate(SMOOTHING)])
+                                 smoothed(values, s).alias("prediction"),
+                                 F.array_max(misses(s)).alias("excess")) for i, s in enumerate(SMOOTHING)])
     best = history.withColumn("_options", options).withColumn("_best", F.array_min("_options"))
     year, month = divmod(last_month + 1, 12)
     return best.select(*keys, F.lit(month + 1).alias("month"), F.lit(year).alias("year"),
                        F.col("_best.prediction").alias("prediction"), F.col("_best.error").alias("backtest_mae"),
-                       F.element_at("_options", 1)["error"].alias("naive_mae"))
+                       F.element_at("_options", 1)["error"].alias("naive_mae"),
+                       F.greatest(F.col("_best.excess"), F.lit(0.0)).alias("largest_excess"))
 
 
 def forecast_index(index: DataFrame) -> DataFrame:
@@ -68,4 +74,28 @@ def forecast_index(index: DataFrame) -> DataFrame:
     """
     months = index.withColumn("_month", month_number())
     last = months.agg(F.max("_month")).first()[0]
-    return forecast_next(months, ["branch_name"], "score", 0 if last is None else last)
+    return forecast_next(months, ["branch_name"], "score", 0 if last is None else last).drop("largest_excess")
+
+
+def forecast_demand(visits: DataFrame) -> DataFrame:
+    """Units of each drug brand that every branch needs next month, and the stock to hold.
+
+    Demand is what visits of a month were given, by admission; negative quantities
+    count as none, and so do months without such a visit. All series share one calendar, from the
+    first to the last month of any visit. Visits with swapped dates are left out.
+    ``stock_level`` covers the largest shortfall of the last year's forecasts.
+    """
+    keys = ["branch_name", "drug_brand"]
+    given = visits.dropna(subset=[*keys, "date_in"]).filter("date_out IS NULL OR date_out >= date_in")
+    units = F.greatest(F.coalesce("drug_qty", F.lit(0)), F.lit(0))
+    month = month_number("_year", "_number")
+    demand = (given.withColumns({"_year": F.year("date_in"), "_number": F.month("date_in")})
+              .groupBy(*keys, month.alias("_month")).agg(F.sum(units).alias("units")).checkpoint())
+    first, last = demand.agg(F.coalesce(F.min("_month"), F.lit(0)), F.coalesce(F.max("_month"), F.lit(0))).first()
+    by_month = F.map_from_entries(F.collect_list(F.struct("_month", "units")))
+    series = (demand.groupBy(*keys).agg(by_month.alias("_units"))
+              .select(*keys, "_units", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_month"))
+              .select(*keys, "_month", F.coalesce(F.try_element_at("_units", "_month"), F.lit(0)).alias("units")))
+    found = forecast_next(series, keys, "units", last)
+    stock = F.col("prediction") + F.coalesce("largest_excess", F.lit(0.0))
+    return found.select(*keys, "month", "year", "prediction", stock.alias("stock_level"), "backtest_mae", "naive_mae")

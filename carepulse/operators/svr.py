@@ -116,7 +116,7 @@ def _normal_sums(batches: Iterator[pa.RecordBatch], fits: dict, c: float,
 
 def fit_svr(train: DataFrame, features: str = "features", label: str = "label",
             group_col: str | None = None, c: float = 1.0, epsilon: float = 0.1,
-            components: int = 64, tolerance: float = 1e-3, seed: int = 42,
+            components: int = 32, tolerance: float = 1e-3, seed: int = 42,
             gamma: float | None = None) -> FourierSVR:
     """Fits one model per value of ``group_col`` (or a single model) on the training rows."""
     dims = train.select(F.size(features)).first()[0]

@@ -63,3 +63,8 @@ def branch_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each branch's expected index next month, and how good such forecasts have been."""
     return forecasts.forecast_index(scored_index(spark, tables_dir))
+
+
+def drug_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each drug brand that every branch needs next month, and the stock that covers errors."""
+    return forecasts.forecast_demand(_billed(Stages(spark, tables_dir)))

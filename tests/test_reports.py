@@ -151,3 +151,32 @@ def test_scorecard_names_the_weakest_indicator(spark):
     got = {r.branch_name: tuple(r[4:]) for r in ratings.branch_scorecard(df).collect()}
     assert got == {"B": (pytest.approx(22 / 3), True, "average", "profit"), "M": (None, None, None, "patients"),
                    "S": (None, None, None, None)}
+
+
+def test_drug_demand_counts_empty_months_and_covers_past_errors(spark):
+    rng = random.Random(8)
+    rows, demand = [], Counter()
+    for i in range(900):
+        day = DAY + dt.timedelta(rng.randrange(0, 600))
+        branch, brand, qty = rng.choice(["A", "B"]), rng.choice(["x", "y", "rare"]), rng.choice([None, -1, 1, 5, 20])
+        if brand == "rare" and rng.random() < 0.95:
+            continue
+        swapped = i % 50 == 0
+        rows.append((branch, brand, day, day - dt.timedelta(3) if swapped else rng.choice([day, None]), qty))
+        if not swapped:
+            demand[branch, brand, day.year * 12 + day.month - 1] += max(qty or 0, 0)
+    rows += [(None, "x", DAY, DAY, 5), ("A", None, DAY, DAY, 5), ("A", "x", None, DAY, 5)]
+    visits = spark.createDataFrame(
+        rows, "branch_name string, drug_brand string, date_in date, date_out date, drug_qty int")
+    first, last = min(k[2] for k in demand), max(k[2] for k in demand)
+    found = forecasts.forecast_demand(visits).collect()
+    assert {(r.branch_name, r.drug_brand) for r in found} == {k[:2] for k in demand}
+    for r in found:
+        values = [demand[r.branch_name, r.drug_brand, m] for m in range(first, last + 1)]
+        tested = range(max(1, len(values) - 12), len(values))
+        naive = sum(abs(values[k] - values[k - 1]) for k in tested) / len(tested)
+        assert (r.year * 12 + r.month - 1) == last + 1
+        assert r.naive_mae == pytest.approx(naive)
+        assert r.backtest_mae <= naive + 1e-9 and 0 <= r.prediction <= max(values)
+        assert r.stock_level >= r.prediction
+    assert forecasts.forecast_demand(visits.limit(0)).isEmpty()
