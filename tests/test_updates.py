@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from carepulse.operators import billing, kpi_updates, kpis
-from carepulse.operators.versions import current_versions, set_aside_versions, with_copies
+from carepulse.operators.versions import current_versions, set_aside_versions, split_repeated, with_copies
 from carepulse.sources import tables
 from carepulse.streaming import merge
 
@@ -67,3 +67,15 @@ def test_patients_added_after_billing_are_those_of_the_patient_table(spark, smal
     dims = tables.read_lookups(spark, small_dir)
     got = billing.with_patients(billing.bill_as_recorded(visits, dims))
     assert _rows(got) == _rows(billing.bill_current_visits(visits, dims))
+
+
+def test_only_rows_of_repeated_invoices_are_moved(spark):
+    once = spark.range(1000).select("id", F.lit("a").alias("v"), F.lit(1).alias("recorded_at"))
+    feed = once.unionByName(spark.createDataFrame([(7, "b", 2), (8, "a", 1), (None, "c", 1), (None, "d", 2)],
+                                                      "id long, v string, recorded_at int"))
+    single, repeated = split_repeated(feed)
+    assert sorted(r.id or -1 for r in repeated.collect()) == [-1, -1, 7, 7, 8, 8]
+    assert single.count() == 998
+    colliding = split_repeated(feed, hash_values=1)
+    assert (colliding[0].count(), colliding[1].count()) == (0, 1004)
+    assert {r.id: r.v for r in current_versions(feed).collect()} == {i: "a" for i in range(1000)} | {7: "b", None: "d"}
