@@ -79,3 +79,17 @@ def test_only_rows_of_repeated_invoices_are_moved(spark):
     colliding = split_repeated(feed, hash_values=1)
     assert (colliding[0].count(), colliding[1].count()) == (0, 1004)
     assert {r.id: r.v for r in current_versions(feed).collect()} == {i: "a" for i in range(1000)} | {7: "b", None: "d"}
+
+
+def test_a_merge_writes_few_files(spark):
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    former = spark.conf.get(conf)
+    spark.conf.set(conf, "false")
+    try:
+        rows = spark.range(1000).withColumn("recorded_at", F.lit(5))
+        merge.upsert_by_key(spark, "merged_files", rows, "id", "recorded_at", buckets=4)
+    finally:
+        spark.conf.set(conf, former)
+    merged = merge.merged_versions(spark, "merged_files", rows.schema)
+    assert merged.count() == 1000
+    assert len(merged.inputFiles()) <= 8
