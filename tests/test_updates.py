@@ -69,6 +69,19 @@ def test_patients_added_after_billing_are_those_of_the_patient_table(spark, smal
     assert _rows(got) == _rows(billing.bill_current_visits(visits, dims))
 
 
+def test_patients_are_counted_without_moving_visits_to_their_records(spark):
+    """Only the visits whose names or genders hold an underscore are joined."""
+    people = [("Ani", "F", 30), ("Ani", "F", 20), ("Ani", "M", 30), ("A_B", "C", 30), ("A", "B_C", 30),
+              ("A", "B_C", 20), (None, "F", 1), ("Budi", None, 2)]
+    visits = spark.createDataFrame([_visit(i, 1, 1 + i % 2, *p) for i, p in enumerate(people * 2)], VISIT)
+    plain = visits.filter("concat(patient_name, gender) NOT LIKE '%\\_%'")
+    for rows in (visits, plain):
+        counted = kpis.monthly_kpis(billing.with_countable_patients(rows))
+        assert _rows(counted) == _rows(kpis.monthly_kpis(billing.with_patients(rows)))
+    counted = billing.with_countable_patients(plain)
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_rows_of_repeated_invoices_are_moved(spark):
     once = spark.range(1000).select("id", F.lit("a").alias("v"), F.lit(1).alias("recorded_at"))
     feed = once.unionByName(spark.createDataFrame([(7, "b", 2), (8, "a", 1), (None, "c", 1), (None, "d", 2)],
