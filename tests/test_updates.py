@@ -106,3 +106,13 @@ def test_a_merge_writes_few_files(spark):
     merged = merge.merged_versions(spark, "merged_files", rows.schema)
     assert merged.count() == 1000
     assert len(merged.inputFiles()) <= 8
+
+
+def test_one_pass_finds_touched_buckets_and_frequent_invoices(spark, monkeypatch):
+    monkeypatch.setattr(merge, "FREQUENT_ROWS", 3)
+    rows = spark.createDataFrame([(1, 1)] * 4 + [(2, 1), (3, 1), (None, 1)], "id long, recorded_at int")
+    touched, frequent = merge.arriving_keys(rows, "id", buckets=5)
+    expected = {r.bucket for r in rows.select(merge.bucket_of("id", 5).alias("bucket")).collect()}
+    assert (sorted(touched), frequent) == (sorted(expected), [1])
+    merge.upsert_by_key(spark, "merged_frequent", rows, "id", "recorded_at", 5, (touched, frequent))
+    assert merge.merged_versions(spark, "merged_frequent", rows.schema).count() == 4
