@@ -116,3 +116,16 @@ def test_one_pass_finds_touched_buckets_and_frequent_invoices(spark, monkeypatch
     assert (sorted(touched), frequent) == (sorted(expected), [1])
     merge.upsert_by_key(spark, "merged_frequent", rows, "id", "recorded_at", 5, (touched, frequent))
     assert merge.merged_versions(spark, "merged_frequent", rows.schema).count() == 4
+
+
+def test_few_visits_are_billed_like_all_visits(spark, small_dir):
+    visits = current_versions(tables.read_feed(spark, small_dir)).limit(200).localCheckpoint()
+    by_id = visits.withColumns({"name": F.when(F.col("id") % 7 == 0, F.lit("4")).otherwise(F.col("name")),
+                                "gender": F.when(F.col("id") % 7 != 0, F.col("gender"))}).localCheckpoint()
+    dims = tables.read_lookups(spark, small_dir)
+    for rows in (visits, by_id):
+        few = rows.orderBy("id").limit(9).localCheckpoint()
+        billed = billing.bill_current_visits(rows, dims).orderBy("id_trx").limit(9)
+        got = billing.bill_few_visits(few, rows, dims)
+        assert _rows(got) == _rows(billed)
+        assert got.columns == billed.columns
