@@ -1,5 +1,7 @@
 """Runs that stop while they write leave the former tables; replays give all rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from carepulse import settings
@@ -31,6 +33,17 @@ def test_a_replacement_that_stops_leaves_the_old_rows(spark, monkeypatch):
     assert old.count() == 3
 
 
+def test_jobs_that_write_at_the_same_time_do_not_disturb_each_other(spark):
+    def write(job):
+        for size in range(1, 6):
+            catalog.log_folders(spark, {f"together_{job}": f"folder_{size}"})
+
+    with ThreadPoolExecutor(8) as jobs:
+        list(jobs.map(write, range(8)))
+    for job in range(8):
+        assert catalog.newest_folders(spark, f"together_{job}") == {f"together_{job}": "folder_5"}
+
+
 def test_a_batch_stopped_at_any_write_is_replayed_in_full(spark, small_dir, monkeypatch):
     """Each write of a batch is stopped once, before and after its switch."""
     state = visit_stream.StreamTables("stopped", with_kpis=True)
