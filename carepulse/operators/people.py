@@ -42,22 +42,25 @@ def person_gender(c: str = "gender") -> Column:
     return found
 
 
-def link_patients(visits: DataFrame) -> DataFrame:
+def _birth_spans(visits: DataFrame) -> DataFrame:
+    """The visits with the person's name and gender and the span of days in which that person was born."""
+    age = patient_age("age")
+    people = visits.withColumns({"person_name": person_name(), "gender": person_gender(),
+                                 "_age": F.when(age.between(0, OLDEST), age)})
+    return people.withColumns({"_after": F.add_months("date_in", -12 * (F.col("_age") + 1)),
+                               "_latest": F.add_months("date_in", -12 * F.col("_age"))})
+
+
+def link_patients(visits: DataFrame, among: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per visit with the person it belongs to; NULLs where that cannot be told.
 
-    ``visits`` needs ``id``, ``name``, ``gender``, ``age`` and ``date_in``.
+    ``visits`` needs ``id``, ``name``, ``gender``, ``age`` and ``date_in``; columns in
+    ``keep`` are carried along. People are told apart by all visits in ``among``, by
+    default the same visits.
     """
-    age = patient_age("age")
-    spans = visits.select(
-        "id", person_name().alias("person_name"), person_gender().alias("gender"),
-        F.when(age.between(0, OLDEST), age).alias("_age"), "date_in",
-    ).select(
-        "id", "person_name", "gender",
-        F.add_months("date_in", -12 * (F.col("_age") + 1)).alias("_after"),
-        F.add_months("date_in", -12 * F.col("_age")).alias("_latest"),
-    )
     linkable = F.col("person_name").isNotNull() & F.col("gender").isNotNull() & F.col("_latest").isNotNull()
-    born = birth_dates(spans.filter(linkable))
+    born = birth_dates(_birth_spans(visits if among is None else among).filter(linkable))
+    spans = _birth_spans(visits).select("id", "person_name", "gender", "_after", "_latest", *keep)
     # A visit without a person gets a key of its own, so that they do not all meet in one task.
     key = F.when(linkable, F.col("person_name")).otherwise(F.concat(F.lit("-"), F.col("id").cast("string")))
     joined = spans.withColumn("_key", key).withColumn("_gender", F.when(linkable, F.col("gender"))).join(
@@ -65,7 +68,7 @@ def link_patients(visits: DataFrame) -> DataFrame:
     after = F.col("_after")
     birth_date = F.try_element_at(F.filter("_births", lambda birth: birth > after), F.lit(1))
     return joined.select("id", F.when(linkable, F.col("person_name")).alias("person_name"),
-                         F.col("_gender").alias("gender"), birth_date.alias("birth_date"))
+                         F.col("_gender").alias("gender"), birth_date.alias("birth_date"), *keep)
 
 
 def birth_dates(spans: DataFrame) -> DataFrame:

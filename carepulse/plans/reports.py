@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.operators import billing, forecasts, kpis, people, ratings, restatement, stays
 from carepulse.plans.index import scored_index
@@ -22,10 +23,12 @@ def link_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inpatients of each branch who are admitted again within 30 days, by discharge month."""
     stages = Stages(spark, tables_dir)
-    inpatients = _billed(stages).filter(f"hospital_care = '{stays.INPATIENT}'").select(
-        "id_trx", "hospital_care", "branch_name", "date_in", "date_out")
-    linked = people.link_patients(stages.visits).withColumnRenamed("id", "id_trx")
-    return stays.readmissions(inpatients.join(linked, "id_trx"))
+    typed = stages.visits.filter("id IS NOT NULL").withColumnsRenamed({"gender": "typed_gender", "age": "typed_age"})
+    billed = billing.bill_without_patients(typed, stages.dims, stages.inline, keep=("name", "typed_gender", "typed_age"))
+    stay = ("hospital_care", "branch_name", "date_in", "date_out")
+    inpatients = billed.filter(F.col("hospital_care") == stays.INPATIENT).select(
+        F.col("id_trx").alias("id"), "name", F.col("typed_gender").alias("gender"), F.col("typed_age").alias("age"), *stay)
+    return stays.readmissions(people.link_patients(inpatients, among=stages.visits, keep=stay))
 
 
 def bed_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,6 +53,9 @@ def test_people_match_a_plain_search(spark):
             assert (got[visit_id].person_name, got[visit_id].gender, got[visit_id].birth_date) == (name, gender, birth)
     for visit_id, *_ in nobody:
         assert tuple(got[visit_id])[1:] == (None, None, None)
+    some = people.link_patients(df.filter("id % 7 = 0"), among=df, keep=("date_in",)).collect()
+    days = {r[0]: r[4] for r in rows + nobody}
+    assert {tuple(r) for r in some} == {(*got[i], days[i]) for i in got if i % 7 == 0}
 
 
 def _stays(spark, rows):
